@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from labsort.session import reused
+
 
 def number_within(df: DataFrame, group_cols: list[str], block_cols: list[str],
                   order_cols: list[Column | str], alias: str) -> DataFrame:
@@ -24,6 +26,7 @@ def number_within(df: DataFrame, group_cols: list[str], block_cols: list[str],
     with ``order_cols`` (sorting by ``order_cols`` never puts a later block
     first), for example ``row_no div 4096``.
     """
+    df = reused(df)
     in_block = Window.partitionBy(*group_cols, *block_cols).orderBy(*order_cols)
     numbered = df.withColumn("__rn", F.row_number().over(in_block))
     sizes = df.groupBy(*group_cols, *block_cols).agg(F.count(F.lit(1)).alias("__n"))
@@ -48,7 +51,7 @@ def last_marker_at_or_before(df: DataFrame, group_cols: list[str], order_col: st
     them.  Null when no marker precedes the row in its group.
     """
     block = F.floor(F.col(order_col) / F.lit(block_size)).cast("bigint")
-    with_block = df.withColumn("__block", block).withColumn("__marker", is_marker)
+    with_block = reused(df.withColumn("__block", block).withColumn("__marker", is_marker))
     upto = (Window.partitionBy(*group_cols, "__block").orderBy(order_col)
             .rowsBetween(Window.unboundedPreceding, 0))
     in_block = with_block.withColumn(

@@ -18,7 +18,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labsort.operators import delivery, manifest, outcomes, routing
+from labsort.operators import delivery, manifest, outcomes, readiness, retire, routing, tasklog
 from labsort.session import shared
 from labsort.sources import text as text_source
 from labsort.sources.tables import Tables
@@ -135,6 +135,27 @@ class Pipeline:
     def variants(self) -> DataFrame:
         return delivery.merge_variants(self.bundle, self.contents)
 
+    # task log and readiness ---------------------------------------------------
+    @cached_property
+    def parsed_log(self) -> tuple[DataFrame, DataFrame]:
+        return tasklog.ingest_task_log(self.t.task_log)
+
+    @cached_property
+    def events(self) -> DataFrame:
+        return shared(self.parsed_log[0])
+
+    @cached_property
+    def history(self) -> DataFrame:
+        return shared(tasklog.task_history(self.events))
+
+    @cached_property
+    def sizes(self) -> DataFrame:
+        return shared(readiness.directory_sizes(self.t.size_polls))
+
+    @cached_property
+    def readiness(self) -> DataFrame:
+        return readiness.batch_readiness(self.sizes)
+
 
 def pipeline(spark: SparkSession, tables_dir: str) -> Pipeline:
     key = (spark.sparkContext.applicationId, tables_dir)
@@ -345,3 +366,85 @@ def order_deliverables(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merged filtered and raw variant tables of every order."""
     return pipeline(spark, tables_dir).variants
+
+
+# ---- task log -----------------------------------------------------------------
+
+def ingest_task_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed task events parsed from the raw log lines."""
+    return pipeline(spark, tables_dir).events
+
+
+def task_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per logged task, its latest event setting the status."""
+    return pipeline(spark, tables_dir).history
+
+
+def recent_tasks(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The latest split tasks by start time."""
+    return tasklog.recent_tasks(pipeline(spark, tables_dir).history, n)
+
+
+def daily_task_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tasks, samples and mean duration per day and status."""
+    return tasklog.daily_task_stats(pipeline(spark, tables_dir).history)
+
+
+def rerun_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batches split more than once."""
+    return tasklog.rerun_batches(Tables(spark, tables_dir).split_attempts)
+
+
+def reconcile_task_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split attempts reconciled with the logged task history."""
+    p = pipeline(spark, tables_dir)
+    return tasklog.reconcile_task_log(p.t.split_attempts, p.history)
+
+
+def record_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Task log events of every batch outcome."""
+    return tasklog.record_tasks(pipeline(spark, tables_dir).outcomes)
+
+
+# ---- readiness ------------------------------------------------------------------
+
+def directory_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visible bytes of each uploading batch at each poll."""
+    return pipeline(spark, tables_dir).sizes
+
+
+def batch_readiness(spark: SparkSession, tables_dir: str,
+                    interval_seconds: float = readiness.DEFAULT_INTERVAL_SECONDS) -> DataFrame:
+    """Whether each uploading batch is settled at each poll."""
+    return readiness.batch_readiness(pipeline(spark, tables_dir).sizes, interval_seconds)
+
+
+def file_readiness(spark: SparkSession, tables_dir: str,
+                   interval_seconds: float = readiness.DEFAULT_INTERVAL_SECONDS) -> DataFrame:
+    """Whether each polled file is settled at each poll."""
+    return readiness.file_readiness(Tables(spark, tables_dir).size_polls, interval_seconds)
+
+
+def stalled_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploads whose last poll is still not ready."""
+    return readiness.stalled_uploads(pipeline(spark, tables_dir).readiness)
+
+
+# ---- retirement and audits ------------------------------------------------------
+
+def retire_batches(spark: SparkSession, tables_dir: str, mode: str = "archive") -> DataFrame:
+    """Inbox and archive listing after retiring every attempted batch."""
+    p = pipeline(spark, tables_dir)
+    return retire.retire_batches(p.t.inventory, p.outcomes, mode, p.t.layout)
+
+
+def audit_split_output(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sorted result tree compared with what routing the uploads gives."""
+    p = pipeline(spark, tables_dir)
+    return retire.audit_split_output(p.routed, p.tree)
+
+
+def resolve_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """This run's routed files overlaid on the existing sorted output."""
+    p = pipeline(spark, tables_dir)
+    return retire.resolve_collisions(p.routed, p.tree)

@@ -21,6 +21,7 @@ from labsort.operators.manifest import (
     stage1_batches,
 )
 from labsort.operators.routing import CATEGORY_FOLDERS
+from labsort.session import reused
 from labsort.sources.text import LINES_SQL, decoded
 
 # Bundle member kinds in bundle order; Var files split into filtered and raw tables.
@@ -122,8 +123,8 @@ def bundle_entries(rows: DataFrame, members: DataFrame) -> DataFrame:
               .withColumn("entry_name", F.expr("concat(category, '/', name)"))
               .withColumn("__rank", F.expr(rank))
               .withColumn("__blk", F.expr("floor(row_no / 4096)")))
-    numbered = number_within(joined, ["batch", "order_key"], ["__rank", "__blk"],
-                             ["__rank", "row_no", "name"], "seq")
+    numbered = reused(number_within(joined, ["batch", "order_key"], ["__rank", "__blk"],
+                                    ["__rank", "row_no", "name"], "seq"))
     copies = (numbered.groupBy("batch", "order_key", "entry_name")
               .agg(F.expr("count(1) > 1 AS duplicate")))
     return (numbered.join(copies, ["batch", "order_key", "entry_name"], "inner")
@@ -161,16 +162,16 @@ def merge_variants(entries: DataFrame, contents: DataFrame) -> DataFrame:
     files = entries.filter("kind IN ('filtered', 'raw')").select(*group, "seq", "path")
     paths = files.select("path").distinct()
     texts = decoded(contents.select("path", "content").join(paths, "path", "left_semi"))
-    with_text = files.join(texts.select("path", "__text", "__valid"), "path", "left")
+    with_text = reused(files.join(texts.select("path", "__text", "__valid"), "path", "left"))
     broken = (with_text.groupBy(*group)
               .agg(F.expr("bool_or(__valid IS NULL OR NOT __valid) AS __broken")).filter("__broken"))
-    lines = (with_text.join(broken.select(*group), group, "left_anti")
-             .select(*group, "seq", F.expr(f"posexplode({LINES_SQL}) AS (__pos, line)"))
-             .withColumn("line_no", F.expr("__pos + 1")))
-    header = (lines.filter("line_no = 1").groupBy(*group)
-              .agg(F.expr("min(struct(seq, line)).line AS __header"))
-              .withColumn("__cells", F.expr(bare_comma_cells_sql("__header")))
-              .selectExpr(*group, "__cells", "size(__cells) AS __width"))
+    lines = reused(with_text.join(broken.select(*group), group, "left_anti")
+                   .select(*group, "seq", F.expr(f"posexplode({LINES_SQL}) AS (__pos, line)"))
+                   .withColumn("line_no", F.expr("__pos + 1")))
+    header = reused(lines.filter("line_no = 1").groupBy(*group)
+                    .agg(F.expr("min(struct(seq, line)).line AS __header"))
+                    .withColumn("__cells", F.expr(bare_comma_cells_sql("__header")))
+                    .selectExpr(*group, "__cells", "size(__cells) AS __width"))
     body = lines.filter("line_no >= 2").join(header.select(*group, "__width"), group, "inner")
     body = number_within(body, group, ["seq"], ["seq", "line_no"], "row_no")
     body = body.selectExpr(*group, "row_no", f"slice({bare_comma_cells_sql('line')}, 1, __width) AS cells")

@@ -22,6 +22,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -76,11 +77,22 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def shared(df):
-    """Keep a DataFrame that several branches of one plan read.
+    """Materialize a table that several later plans read, cutting its lineage.
 
-    Without this each branch re-derives it from the files (column pruning
-    makes the branches differ, so exchange reuse does not apply).  Memory
-    and disk storage lets large inputs spill; a lost executor's blocks are
+    The rows are written to the shared checkpoint folder (reliable
+    checkpoint), so later plans start from a small leaf instead of
+    re-deriving the table in every branch, and a lost executor does not
+    force recomputation from the raw inputs.  Partitioning is preserved.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def reused(df):
+    """Keep a DataFrame that two branches of one operator read.
+
+    Lazy: the first branch to run fills the cache, the second reads it.
+    Memory and disk storage lets large inputs spill; lost blocks are
     recomputed from lineage.
     """
     from pyspark import StorageLevel
