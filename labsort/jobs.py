@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labsort.operators import delivery, manifest, outcomes, readiness, retire, routing, tasklog
-from labsort.session import shared
+from labsort.plans import outputs
+from labsort.session import shared, work_folder
+from labsort.sinks import writers
 from labsort.sources import text as text_source
 from labsort.sources.tables import Tables
 
@@ -448,3 +450,16 @@ def resolve_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """This run's routed files overlaid on the existing sorted output."""
     p = pipeline(spark, tables_dir)
     return retire.resolve_collisions(p.routed, p.tree)
+
+
+# ---- files out ------------------------------------------------------------------
+
+def write_sheets(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write every plate sheet and order report as an .xlsx workbook; one receipt each.
+
+    ``out_root`` defaults to a new folder below the session's checkpoint folder.
+    """
+    p = pipeline(spark, tables_dir)
+    rows = outputs.sheet_rows(manifest.plate_sheets(p.manifest, p.headers),
+                              delivery.detail_report(p.order_rows, p.summary, p.lengths), p.summary)
+    return writers.write_sheets(rows, out_root or work_folder(spark, "sheets"))
