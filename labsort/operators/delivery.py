@@ -151,6 +151,16 @@ def order_deliverables(summary: DataFrame, entries: DataFrame) -> DataFrame:
         *[f"CAST(coalesce({c}, 0) AS BIGINT) AS {c}" for c in ("members", "bytes", "samples", "variant_tables")])
 
 
+def broken_variant_groups(entries: DataFrame, contents: DataFrame) -> DataFrame:
+    """``(batch, order_key, kind)`` variant groups with a missing or undecodable file."""
+    group = ["batch", "order_key", "kind"]
+    files = entries.filter("kind IN ('filtered', 'raw')").select(*group, "path")
+    texts = decoded(contents.select("path", "content").join(files.select("path").distinct(), "path", "left_semi"))
+    return (files.join(texts.select("path", "__valid"), "path", "left")
+            .groupBy(*group).agg(F.expr("bool_or(__valid IS NULL OR NOT __valid) AS __broken"))
+            .filter("__broken").select(*group))
+
+
 def merge_variants(entries: DataFrame, contents: DataFrame) -> DataFrame:
     """Merged variant table rows per ``(batch, order_key, kind)``.
 

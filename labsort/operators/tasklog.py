@@ -172,16 +172,28 @@ def reconcile_task_log(attempts: DataFrame, history: DataFrame) -> DataFrame:
         "coalesce(attempt_failed = (log_status = 'FAILED'), false) AS agrees")
 
 
+def _text(x: str) -> str:
+    """String concatenation prints null as the word ``null``."""
+    return f"coalesce(CAST({x} AS STRING), 'null')"
+
+
+def start_message_sql() -> str:
+    s = iso_local_text_sql("start_time")
+    return (f"concat('[TASK][START] taskId=', {_text('task_id')}, ' | zipName=', {_text('batch')}, "
+            f"' | zipSizeBytes=', {_text('size_bytes')}, ' | startTime=', {_text(s)})")
+
+
+def start_events(runs: DataFrame) -> DataFrame:
+    """START events of tasks about to run: ``task_id, batch, size_bytes, start_time``."""
+    return runs.selectExpr("task_id", "batch", "1 AS seq", "'START' AS event", "'INFO' AS level",
+                           f"{start_message_sql()} AS message")
+
+
 def record_tasks(outcomes: DataFrame) -> DataFrame:
     """START, then COMPLETE (INFO/WARN) or FAILED (ERROR), per batch outcome."""
     s = iso_local_text_sql("start_time")
     e = iso_local_text_sql("end_time")
-
-    def nul(x: str) -> str:
-        return f"coalesce(CAST({x} AS STRING), 'null')"
-
-    start = (f"concat('[TASK][START] taskId=', {nul('task_id')}, ' | zipName=', {nul('batch')}, "
-             f"' | zipSizeBytes=', {nul('size_bytes')}, ' | startTime=', {nul(s)})")
+    nul = _text
     complete = (f"concat('[TASK][COMPLETE] taskId=', {nul('task_id')}, ' | zipName=', {nul('batch')}, "
                 f"' | status=', {nul('status')}, ' | startTime=', {nul(s)}, ' | endTime=', {nul(e)}, "
                 f"' | durationMs=', {nul('duration_ms')}, ' | orderCount=', {nul('order_count')}, "
@@ -192,7 +204,7 @@ def record_tasks(outcomes: DataFrame) -> DataFrame:
                 f"concat(' | sampleErrors=', array_join(sample_errors, '; ')), ''))")
     failed = (f"concat('[TASK][FAILED] taskId=', {nul('task_id')}, ' | zipName=', {nul('batch')}, "
               f"' | endTime=', {nul(e)}, ' | errorMessage=', {nul('error_message')})")
-    events = (f"array(struct(1 AS seq, 'START' AS event, 'INFO' AS level, {start} AS message), "
+    events = (f"array(struct(1 AS seq, 'START' AS event, 'INFO' AS level, {start_message_sql()} AS message), "
               f"IF(status = 'FAILED', struct(2 AS seq, 'FAILED' AS event, 'ERROR' AS level, {failed} AS message), "
               f"struct(2 AS seq, 'COMPLETE' AS event, IF(status = 'PARTIAL_SUCCESS', 'WARN', 'INFO') AS level, "
               f"{complete} AS message)))")
