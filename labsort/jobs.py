@@ -13,6 +13,7 @@ and persisted, so queries that share them share the work.  Call
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from labsort.operators import delivery, manifest, outcomes, readiness, retire, routing, tasklog
 from labsort.plans import outputs
 from labsort.session import shared, work_folder
+from labsort.sinks import tables as table_sinks
 from labsort.sinks import writers
 from labsort.sources import text as text_source
 from labsort.sources.tables import Tables
@@ -273,9 +275,21 @@ def parse_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline(spark, tables_dir).manifest
 
 
-def ingest_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Manifest rows of every workbook at the result root, orphans included."""
-    return manifest.parse_rows(pipeline(spark, tables_dir).all_rows)
+def ingest_manifests(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Manifest rows of every workbook at the result root, orphans included.
+
+    Also stores, below ``store_dir`` (default: a new work folder), the
+    manifest table and its quarantine, each replacing only the batches
+    loaded now, and the table of original header rows.
+    """
+    p = pipeline(spark, tables_dir)
+    rows = manifest.parse_rows(p.all_rows)
+    store = store_dir or work_folder(spark, "manifests")
+    table_sinks.replace_partitions(rows, os.path.join(store, "manifest"), "batch")
+    table_sinks.replace_partitions(manifest.reject_rows(p.all_rows), os.path.join(store, "quarantine"), "batch")
+    table_sinks.replace_partitions(manifest.manifest_headers(p.values, p.workbooks),
+                                   os.path.join(store, "headers"), "batch")
+    return rows
 
 
 def manifest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -372,9 +386,20 @@ def merge_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- task log -----------------------------------------------------------------
 
-def ingest_task_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed task events parsed from the raw log lines."""
-    return pipeline(spark, tables_dir).events
+def ingest_task_log(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Typed task events parsed from the raw log lines.
+
+    Also appends the events to the events table below ``store_dir`` (default:
+    a new work folder) once per ``(log_file, line_no)``, and the unparseable
+    lines to a quarantine table.
+    """
+    p = pipeline(spark, tables_dir)
+    store = store_dir or work_folder(spark, "task-events")
+    table_sinks.append_once(spark, p.events, ["log_file", "line_no"], os.path.join(store, "events"),
+                            tasklog.EVENT_SCHEMA)
+    table_sinks.append_once(spark, p.parsed_log[1], ["log_file", "line_no"], os.path.join(store, "quarantine"),
+                            "log_file STRING, line_no BIGINT, text STRING, reason STRING")
+    return p.events
 
 
 def task_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -403,9 +428,12 @@ def reconcile_task_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tasklog.reconcile_task_log(p.t.split_attempts, p.history)
 
 
-def record_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Task log events of every batch outcome."""
-    return tasklog.record_tasks(pipeline(spark, tables_dir).outcomes)
+def record_tasks(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Task log events of every batch outcome, appended to the ledger table once."""
+    events = shared(tasklog.record_tasks(pipeline(spark, tables_dir).outcomes))
+    table_sinks.append_once(spark, events, ["task_id", "seq"], ledger_dir or work_folder(spark, "ledger"),
+                            "task_id STRING, batch STRING, seq INT, event STRING, level STRING, message STRING")
+    return events
 
 
 # ---- readiness ------------------------------------------------------------------
@@ -434,10 +462,18 @@ def stalled_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- retirement and audits ------------------------------------------------------
 
-def retire_batches(spark: SparkSession, tables_dir: str, mode: str = "archive") -> DataFrame:
-    """Inbox and archive listing after retiring every attempted batch."""
+def retire_batches(spark: SparkSession, tables_dir: str, mode: str = "archive",
+                   listing_dir: str | None = None) -> DataFrame:
+    """Inbox and archive listing after retiring every attempted batch.
+
+    The new listing is also written below ``listing_dir`` (default: a new
+    work folder), one partition per batch, replacing only touched batches.
+    """
     p = pipeline(spark, tables_dir)
-    return retire.retire_batches(p.t.inventory, p.outcomes, mode, p.t.layout)
+    listing = shared(retire.retire_batches(p.t.inventory, p.outcomes, mode, p.t.layout))
+    table_sinks.replace_partitions(listing.withColumn("batch", F.expr("substring_index(path, '/', 1)")),
+                                   listing_dir or work_folder(spark, "listing"), "batch")
+    return listing
 
 
 def audit_split_output(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -463,3 +499,4 @@ def write_sheets(spark: SparkSession, tables_dir: str, out_root: str | None = No
     rows = outputs.sheet_rows(manifest.plate_sheets(p.manifest, p.headers),
                               delivery.detail_report(p.order_rows, p.summary, p.lengths), p.summary)
     return writers.write_sheets(rows, out_root or work_folder(spark, "sheets"))
+

@@ -99,6 +99,23 @@ def locate_samples(inventory: DataFrame, layout: Layout = DEFAULT_LAYOUT,
         "path", "name", "is_dir", "size", "mtime"))
 
 
+def locate_flat_samples(trees: DataFrame) -> DataFrame:
+    """Entries of trees in the flat layout ``<batch>/<sample>/...``.
+
+    The batch folder itself is the results root (``results_root`` is ``''``);
+    its direct subfolders are the samples.  ``trees`` needs ``batch``.
+    """
+    rows = trees.withColumn("__p", F.expr("split(path, '/')"))
+    in_sample = "(size(__p) >= 3 OR (size(__p) = 2 AND is_dir))"
+    return rows.selectExpr(
+        "batch", "'' AS results_root",
+        f"IF({in_sample}, get(__p, 1), NULL) AS sample",
+        f"""CASE WHEN size(__p) <= 1 THEN ''
+                 WHEN {in_sample} THEN array_join(slice(__p, 3, greatest(size(__p) - 2, 0)), '/')
+                 ELSE get(__p, 1) END AS rel_path""",
+        "path", "name", "is_dir", "size", "mtime")
+
+
 def sample_folders(entries: DataFrame) -> DataFrame:
     """Samples are exactly the folders directly in the results root."""
     return (entries.filter(F.expr("sample IS NOT NULL AND rel_path = '' AND is_dir"))
