@@ -58,12 +58,13 @@ def number_text_sql(n: str) -> str:
     that reads back as the same double, in Java's notation (``1.5``,
     ``1.0E-4``, ``1.23456789E7``).
     """
+    # Doubles beyond the 64-bit range are all whole numbers; test them first,
+    # since floor() itself returns a 64-bit integer.
     return (f"CASE WHEN {n} IS NULL THEN CAST(NULL AS STRING) "
             f"WHEN isnan({n}) THEN 'NaN' "
-            f"WHEN {n} = floor({n}) THEN CASE "
             f"WHEN {n} >= 9.223372036854775807E18D THEN '{LONG_MAX}' "
             f"WHEN {n} <= -9.223372036854775808E18D THEN '{LONG_MIN}' "
-            f"ELSE CAST(try_cast({n} AS BIGINT) AS STRING) END "
+            f"WHEN {n} = floor({n}) THEN CAST(try_cast({n} AS BIGINT) AS STRING) "
             f"ELSE CAST({n} AS STRING) END")
 
 
