@@ -113,7 +113,7 @@ def orphan_manifests(tree: DataFrame) -> DataFrame:
         "name AS workbook",
         "IF(endswith(name, '.xlsx'), substring(name, 1, char_length(name) - 5), "
         "substring(name, 1, char_length(name) - 4)) AS batch")
-    return files.join(stage1_batches(tree), "batch", "left_anti")
+    return files.join(stage1_batches(tree), "batch", "left_anti").select("workbook", "batch")
 
 
 # ---- cells ------------------------------------------------------------------

@@ -153,7 +153,7 @@ def daily_task_stats(history: DataFrame) -> DataFrame:
     return (history.filter("start_time IS NOT NULL")
             .groupBy(F.expr("to_date(start_time) AS day"), "status")
             .agg(F.expr("count(1) AS tasks"), F.expr("CAST(sum(coalesce(sample_total, 0)) AS BIGINT) AS samples"),
-                 F.expr("avg(timestampdiff(MICROSECOND, start_time, end_time) / 1000.0) AS mean_duration_ms")))
+                 F.expr("CAST(avg(timestampdiff(MICROSECOND, start_time, end_time) / 1000.0D) AS DOUBLE) AS mean_duration_ms")))
 
 
 def rerun_batches(attempts: DataFrame) -> DataFrame:
