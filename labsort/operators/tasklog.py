@@ -36,7 +36,7 @@ EVENT_COLUMNS = [
 
 def _value(key: str) -> str:
     """Value of ``key`` among the message's leading ``key=value`` parts."""
-    return (f"substr(try_element_at(filter(__pairs, p -> substring_index(p, '=', 1) = '{key}'), 1), "
+    return (f"substr(try_element_at(filter(__pairs, p -> startswith(p, '{key}=')), 1), "
             f"{len(key) + 2})")
 
 
@@ -167,13 +167,13 @@ def rerun_batches(attempts: DataFrame) -> DataFrame:
 
 def reconcile_task_log(attempts: DataFrame, history: DataFrame) -> DataFrame:
     """Attempts against logged tasks: missing on either side, or disagreeing."""
-    a = attempts.selectExpr("task_id", "batch AS __a_batch", "error_message IS NOT NULL AS attempt_failed")
-    h = history.selectExpr("task_id", "batch AS __h_batch", "status AS log_status")
+    a = attempts.selectExpr("task_id", "batch AS __a_batch", "error_message IS NOT NULL AS attempt_failed",
+                            "true AS __a")
+    h = history.selectExpr("task_id", "batch AS __h_batch", "status AS log_status", "true AS __h")
     joined = a.join(h, "task_id", "full_outer")
     return joined.selectExpr(
         "task_id", "coalesce(__a_batch, __h_batch) AS batch",
-        "__a_batch IS NOT NULL OR attempt_failed IS NOT NULL AS in_attempts",
-        "log_status IS NOT NULL OR __h_batch IS NOT NULL AS in_log",
+        "__a IS NOT NULL AS in_attempts", "__h IS NOT NULL AS in_log",
         "attempt_failed", "log_status",
         "coalesce(attempt_failed = (log_status = 'FAILED'), false) AS agrees")
 
