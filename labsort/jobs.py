@@ -221,6 +221,17 @@ def route_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline(spark, tables_dir).routed
 
 
+def category_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files, bytes and samples routed per batch and category."""
+    return outcomes.category_volume(pipeline(spark, tables_dir).routed)
+
+
+def copy_error_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sample copy errors grouped by kind (exception class)."""
+    t = Tables(spark, tables_dir)
+    return outcomes.copy_error_kinds(t.split_attempts, t.copy_errors)
+
+
 def classify_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NORMAL / EMPTY per upload sample, with the latest attempt's copy error."""
     return pipeline(spark, tables_dir).classified
@@ -460,6 +471,11 @@ def stalled_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return readiness.stalled_uploads(pipeline(spark, tables_dir).readiness)
 
 
+def settle_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each upload took to settle under the readiness check."""
+    return readiness.settle_times(pipeline(spark, tables_dir).readiness)
+
+
 # ---- retirement and audits ------------------------------------------------------
 
 def retire_batches(spark: SparkSession, tables_dir: str, mode: str = "archive",

@@ -94,3 +94,26 @@ def batch_outcomes(classified: DataFrame, attempts: DataFrame,
         f"IF({failed}, CAST(NULL AS STRING), concat({quoted(layout.result + '/')}, batch)) AS output_path",
         f"substring(error_message, 1, {ERROR_TEXT_LIMIT}) AS error_message",
         f"IF({failed}, CAST(array() AS ARRAY<STRING>), transform(errs, e -> e.m)) AS sample_errors")
+
+
+def category_volume(routed: DataFrame) -> DataFrame:
+    """Files, bytes and samples each batch routes per category, for sizing stage 1 copies."""
+    return routed.groupBy("batch", "category").agg(
+        F.expr("count(1) AS files"), F.expr("CAST(sum(coalesce(size, 0)) AS BIGINT) AS bytes"),
+        F.expr("count(DISTINCT sample) AS samples"))
+
+
+# Kind of a copy error: the text before its first ": " (the exception class), or the whole text.
+ERROR_KIND_SQL = "IF(instr(error, ': ') > 0, substring_index(error, ': ', 1), error)"
+
+
+def copy_error_kinds(attempts: DataFrame, copy_errors: DataFrame) -> DataFrame:
+    """Copy errors per kind over all attempts, and how many hit batches' latest attempts."""
+    latest = latest_attempts(attempts).selectExpr("batch", "task_id", "true AS __latest")
+    errors = (copy_errors.dropDuplicates(["task_id", "sample"])
+              .join(latest, ["batch", "task_id"], "left")
+              .withColumn("kind", F.expr(ERROR_KIND_SQL)))
+    return errors.groupBy("kind").agg(
+        F.expr("count(1) AS errors"), F.expr("count(DISTINCT batch) AS batches"),
+        F.expr("count(DISTINCT batch, sample) AS samples"),
+        F.expr("count_if(__latest IS NOT NULL) AS in_latest_attempts"))

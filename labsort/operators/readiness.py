@@ -83,3 +83,26 @@ def settle_points(readiness: DataFrame) -> DataFrame:
     return (readiness.withColumn("__before", F.lag("ready").over(w))
             .filter("ready AND NOT coalesce(__before, false)")
             .selectExpr("batch", "observed_at AS ready_at", "total_bytes"))
+
+
+def settle_times(readiness: DataFrame) -> DataFrame:
+    """How long each upload took to settle: one row per settle point.
+
+    An upload is watched from the batch's first poll after its previous
+    settle point (its first poll, for the first upload) until the poll where
+    it becomes ready.  Polls after a batch's last settle point belong to an
+    upload still in progress (see ``stalled_uploads``) and give no row.
+    """
+    w = Window.partitionBy("batch").orderBy("observed_at")
+    marked = (readiness.withColumn("__before", F.lag("ready").over(w))
+              .withColumn("__settles", F.expr("ready AND NOT coalesce(__before, false)")))
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    numbered = marked.withColumn(
+        "upload_no", F.coalesce(F.sum(F.expr("CAST(__settles AS INT)")).over(earlier), F.lit(0)) + 1)
+    per_upload = numbered.groupBy("batch", "upload_no").agg(
+        F.expr("min(observed_at) AS watched_from"), F.expr("count(1) AS polls"),
+        F.expr("max(IF(__settles, struct(observed_at, total_bytes), NULL)) AS __settle"))
+    return per_upload.filter("__settle IS NOT NULL").selectExpr(
+        "batch", "CAST(upload_no AS BIGINT) AS upload_no", "watched_from", "__settle.observed_at AS ready_at",
+        "(unix_micros(__settle.observed_at) - unix_micros(watched_from)) / 1000000.0D AS wait_seconds",
+        "polls", "__settle.total_bytes AS total_bytes")
