@@ -16,7 +16,7 @@ from labsort.functions.ordering import number_within
 from labsort.functions.text import date_text_sql, is_blank_sql, java_trim_sql, number_text_sql, quoted
 from labsort.operators.routing import distinct_entries
 from labsort.session import shared
-from labsort.sources.tables import DEFAULT_LAYOUT, Layout
+from labsort.sources.tables import DEFAULT_LAYOUT, Layout, one_copy
 
 RESULT_MARKER_SUFFIX = "-result"
 
@@ -125,7 +125,7 @@ def normalize_cells(cells: DataFrame, session_time_zone: str = "UTC") -> DataFra
              f"WHEN 'DATE' THEN {date_text_sql('ts', session_time_zone)} "
              f"WHEN 'BOOLEAN' THEN CAST(flag AS STRING) "
              f"WHEN 'FORMULA' THEN text END")
-    return (cells.dropDuplicates(["workbook", "sheet_no", "row_no", "col_no"])
+    return (one_copy(cells)
             .selectExpr("workbook", "sheet_no", "row_no", "col_no", "cell_type", f"{value} AS value"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from labsort.functions.text import quoted
 from labsort.operators.routing import results_roots, sample_folders
-from labsort.sources.tables import DEFAULT_LAYOUT, Layout
+from labsort.sources.tables import DEFAULT_LAYOUT, Layout, one_copy
 
 ERROR_TEXT_LIMIT = 2000
 
@@ -110,7 +110,7 @@ ERROR_KIND_SQL = "IF(instr(error, ': ') > 0, substring_index(error, ': ', 1), er
 def copy_error_kinds(attempts: DataFrame, copy_errors: DataFrame) -> DataFrame:
     """Copy errors per kind over all attempts, and how many hit batches' latest attempts."""
     latest = latest_attempts(attempts).selectExpr("batch", "task_id", "true AS __latest")
-    errors = (copy_errors.dropDuplicates(["task_id", "sample"])
+    errors = (one_copy(copy_errors)
               .join(latest, ["batch", "task_id"], "left")
               .withColumn("kind", F.expr(ERROR_KIND_SQL)))
     return errors.groupBy("kind").agg(

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from labsort.sources.tables import one_copy
+
 DEFAULT_INTERVAL_SECONDS = 10
 # Lower-cased system file names that never count towards an upload's size.
 HIDDEN_SYSTEM_FILES = ["thumbs.db", "desktop.ini", ".ds_store", "ntuser.dat", "iconcache.db"]
@@ -19,7 +21,7 @@ HIDDEN_SYSTEM_FILES = ["thumbs.db", "desktop.ini", ".ds_store", "ntuser.dat", "i
 
 def distinct_polls(polls: DataFrame) -> DataFrame:
     """A row repeated in one poll counts once."""
-    return polls.dropDuplicates(["observed_at", "root", "path"])
+    return one_copy(polls)
 
 
 def directory_sizes(polls: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from labsort.functions.text import extension_sql, quoted
 from labsort.session import shared
-from labsort.sources.tables import DEFAULT_LAYOUT, Layout
+from labsort.sources.tables import DEFAULT_LAYOUT, Layout, one_copy
 
 RESULTS = "results"
 RESULTS_ALT = "07_results"
@@ -46,7 +46,7 @@ FASTA_SURVIVES = (f"({_EXT} = 'fasta' AND instr({_LNAME}, 'all') = 0 "
 
 def distinct_entries(inventory: DataFrame) -> DataFrame:
     """Inventory rows listed twice count once (copies share root and path)."""
-    return inventory.dropDuplicates(["root", "path"])
+    return one_copy(inventory)
 
 
 def upload_trees(inventory: DataFrame, layout: Layout = DEFAULT_LAYOUT,

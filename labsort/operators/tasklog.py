@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from labsort.functions.ordering import last_marker_at_or_before
 from labsort.functions.text import iso_local_text_sql, raw
+from labsort.sources.tables import one_copy
 
 LINE_START = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}"
 EVENT_LINE = (r"(?s)^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}) \[([^\]]*)\] +(\S+) +(\S+) - "
@@ -46,7 +47,7 @@ def join_continuations(lines: DataFrame) -> DataFrame:
     Returns ``(log_file, line_no, text)`` for lines that start with a
     date-time, and ``orphans``: continuation lines with no line above them.
     """
-    distinct = lines.dropDuplicates(["log_file", "line_no"]).select("log_file", "line_no", "line")
+    distinct = one_copy(lines.select("log_file", "line_no", "line"))
     marked = last_marker_at_or_before(distinct, ["log_file"], "line_no",
                                       F.expr(f"line RLIKE {raw(LINE_START)}"), "__head")
     heads = marked.filter("line_no = __head").select("log_file", "line_no", "line")

@@ -45,6 +45,19 @@ class Layout:
 DEFAULT_LAYOUT = Layout()
 
 
+def one_copy(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` with repeated copies once.
+
+    The input tables repeat a row only as an exact copy (rows equal in their
+    key are equal in every column), so distinct rows are one row per key.
+    ``distinct`` runs as a hash aggregate over the key columns with map-side
+    combining; ``dropDuplicates(key)`` would keep ``first()`` buffers over
+    strings and fall back to a sort-based aggregate.  Select the needed
+    columns first, so the shuffle carries only those.
+    """
+    return df.distinct()
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
