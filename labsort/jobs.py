@@ -514,5 +514,5 @@ def write_sheets(spark: SparkSession, tables_dir: str, out_root: str | None = No
     p = pipeline(spark, tables_dir)
     rows = outputs.sheet_rows(manifest.plate_sheets(p.manifest, p.headers),
                               delivery.detail_report(p.order_rows, p.summary, p.lengths), p.summary)
-    return writers.write_sheets(rows, out_root or work_folder(spark, "sheets"))
+    return writers.write_sheets(rows, out_root or work_folder(spark, "sheets", mounted=True))
 

@@ -83,9 +83,11 @@ def locate_samples(inventory: DataFrame, layout: Layout = DEFAULT_LAYOUT,
     ``sample`` is the first segment below the results root (null for the
     root itself and for loose files in it); ``rel_path`` is the path below
     the sample folder (``''`` for the folder itself).  The result is kept
-    for reuse: every stage 1 operator reads it.
+    for reuse: every stage 1 operator reads it.  The tree itself is not
+    materialized: the results-root branch reads only folder rows two levels
+    deep (its filter reaches the scan), so the listing is written once.
     """
-    trees = shared(upload_trees(inventory, layout, include_archive))
+    trees = upload_trees(inventory, layout, include_archive)
     located = (trees.join(results_roots(trees), "batch", "inner")
                .withColumn("__p", F.expr("split(path, '/')"))
                .filter(F.expr("get(__p, 1) = results_root")))

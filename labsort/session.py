@@ -66,11 +66,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder below the checkpoint root for one run's output."""
+def work_folder(spark: SparkSession, purpose: str, mounted: bool = False) -> str:
+    """A new, unique folder below the checkpoint root for one run's output.
+
+    Spark writers accept any file system URI (``hdfs://``, ``s3a://``, ...)
+    and create the folder themselves.  ``mounted=True`` is for writers that
+    open files directly on executors: they need a path every executor sees
+    as a mounted folder, so a checkpoint root on another file system is
+    refused and the caller must name such a folder.
+    """
     root = checkpoint_root(spark)
     if root.startswith("file:"):
         root = root[len("file:"):]
+    scheme = root.split("://", 1)[0] if "://" in root else ""
+    if scheme:
+        if mounted:
+            raise ValueError(
+                f"the checkpoint folder {root} is not a mounted path; pass an "
+                "output folder that every executor mounts")
+        return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
     folder = os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
     os.makedirs(folder, exist_ok=True)
     return folder
