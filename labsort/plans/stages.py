@@ -25,7 +25,7 @@ from labsort.functions.text import quoted
 from labsort.operators import delivery, manifest, outcomes, readiness, retire, routing, tasklog
 from labsort.operators.manifest import PLATES_FOLDER_SUFFIX, RESULT_MARKER_SUFFIX
 from labsort.plans import outputs
-from labsort.session import shared
+from labsort.session import io_width, shared
 from labsort.sinks import writers
 from labsort.sources.tables import DEFAULT_LAYOUT, Layout
 
@@ -196,4 +196,5 @@ def _publish(verdict: DataFrame, staging_dir: str, result_dir: str) -> DataFrame
             out.append((r["batch"], status, error))
         yield pd.DataFrame(out, columns=["batch", "status", "error"])
 
-    return shared(verdict.repartition("batch").mapInPandas(move, "batch STRING, status STRING, error STRING"))
+    by_batch = verdict.repartition(io_width(verdict.sparkSession), "batch")
+    return shared(by_batch.mapInPandas(move, "batch STRING, status STRING, error STRING"))

@@ -90,6 +90,19 @@ def work_folder(spark: SparkSession, purpose: str, mounted: bool = False) -> str
     return folder
 
 
+def io_width(spark: SparkSession) -> int:
+    """Number of tasks for work done on executors per file.
+
+    A plan row there (a path to open, a file to copy) is tiny next to the
+    bytes it moves, so adaptive execution, which merges shuffle partitions
+    by their size, would pack all of them into a handful of tasks.  File
+    work therefore always shuffles to an explicit partition count: every
+    core of the cluster, or the configured shuffle partitions if larger.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle)
+
+
 def shared(df):
     """Materialize a table that several later plans read, cutting its lineage.
 
