@@ -25,7 +25,7 @@ from labsort.functions.text import quoted
 from labsort.operators import delivery, manifest, outcomes, readiness, retire, routing, tasklog
 from labsort.operators.manifest import PLATES_FOLDER_SUFFIX, RESULT_MARKER_SUFFIX
 from labsort.plans import outputs
-from labsort.session import io_width, shared
+from labsort.session import io_width, released, shared
 from labsort.sinks import writers
 from labsort.sources.tables import DEFAULT_LAYOUT, Layout
 
@@ -123,8 +123,17 @@ def publish_deliveries(spark: SparkSession, inventory: DataFrame, sheet_cells: D
     Everything is written below ``staging_dir`` first; a batch whose rows,
     merges and writes are all clean is then moved into ``result_dir`` as a
     whole (its ``<batch>-result`` folder appears at once).  Failed batches'
-    staged output is removed; they stay pending.
+    staged output is removed; they stay pending.  The returned statuses are
+    materialized, so the caches of the intermediate steps are dropped.
     """
+    with released():
+        return _deliver(spark, inventory, sheet_cells, file_contents, result_dir, staging_dir, mount,
+                        layout, only_batches)
+
+
+def _deliver(spark: SparkSession, inventory: DataFrame, sheet_cells: DataFrame, file_contents: DataFrame,
+             result_dir: str, staging_dir: str, mount: str, layout: Layout,
+             only_batches: DataFrame | None) -> DataFrame:
     tz = spark.conf.get("spark.sql.session.timeZone")
     tree = manifest.result_tree(inventory, layout)
     pending = manifest.pending_batches(tree)

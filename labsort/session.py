@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -115,13 +117,41 @@ def shared(df):
     return df.checkpoint(eager=True)
 
 
+_SCOPES = threading.local()
+
+
 def reused(df):
     """Keep a DataFrame that two branches of one operator read.
 
     Lazy: the first branch to run fills the cache, the second reads it.
     Memory and disk storage lets large inputs spill; lost blocks are
-    recomputed from lineage.
+    recomputed from lineage.  Inside ``released()`` the cache is dropped
+    when the block ends.
     """
     from pyspark import StorageLevel
 
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    stack = getattr(_SCOPES, "stack", None)
+    if stack:
+        stack[-1].append(kept)
+    return kept
+
+
+@contextmanager
+def released():
+    """Unpersist, on leaving the block, every DataFrame ``reused`` kept in it.
+
+    A cached Dataset stays cached until it is unpersisted, so code that runs
+    the same operators again and again (a micro-batch handler, a job run in a
+    loop) must finish all its actions inside this block.  Scopes are per
+    thread: each stream runs its handler on its own thread.
+    """
+    stack = getattr(_SCOPES, "stack", None)
+    if stack is None:
+        stack = _SCOPES.stack = []
+    stack.append([])
+    try:
+        yield
+    finally:
+        for df in stack.pop():
+            df.unpersist()
