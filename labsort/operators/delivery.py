@@ -182,8 +182,10 @@ def merge_variants(entries: DataFrame, contents: DataFrame) -> DataFrame:
                     .agg(F.expr("min(struct(seq, line)).line AS __header"))
                     .withColumn("__cells", F.expr(bare_comma_cells_sql("__header")))
                     .selectExpr(*group, "__cells", "size(__cells) AS __width"))
-    body = lines.filter("line_no >= 2").join(header.select(*group, "__width"), group, "inner")
-    body = number_within(body, group, ["seq"], ["seq", "line_no"], "row_no")
+    body = (lines.filter("line_no >= 2").join(header.select(*group, "__width"), group, "inner")
+            .withColumn("__blk", F.expr("line_no div 4096")))
+    # Blocks of 4096 lines keep one very long file from being numbered in a single window.
+    body = number_within(body, group, ["seq", "__blk"], ["seq", "line_no"], "row_no").drop("__blk")
     body = body.selectExpr(*group, "row_no", f"slice({bare_comma_cells_sql('line')}, 1, __width) AS cells")
     head = header.selectExpr(*group, "CAST(0 AS BIGINT) AS row_no", "__cells AS cells")
     name = "CASE kind " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in MERGED_TABLE_NAMES.items()) + " END"

@@ -53,6 +53,24 @@ def test_merge_variants(spark):
     assert rows == [(0, ["a", "b"]), (1, ["1", "2"]), (2, ['"p', 'q"']), (3, ["4"])]
 
 
+def test_merge_variants_numbers_long_files_without_gaps(spark):
+    # Files longer than one numbering block (4096 lines), in bundle order p2 then p1.
+    long_a = "h1,h2\n" + "".join(f"a{i},{i}\n" for i in range(9000))
+    long_b = "other\n" + "".join(f"b{i}\n" for i in range(5000))
+    entries = spark.createDataFrame(
+        [("B", "O", 2, "Var/1_raw.csv", "raw", "S1", 1, "p1", 0, False),
+         ("B", "O", 1, "Var/2_raw.csv", "raw", "S2", 2, "p2", 0, False)],
+        "batch STRING, order_key STRING, seq BIGINT, entry_name STRING, kind STRING, sample STRING, row_no INT, "
+        "path STRING, size BIGINT, duplicate BOOLEAN")
+    contents = spark.createDataFrame([(RESULT, "p1", long_b.encode()), (RESULT, "p2", long_a.encode())],
+                                     "root STRING, path STRING, content BINARY")
+    got = sorted((r.row_no, r.cells) for r in delivery.merge_variants(entries, contents).collect())
+    expected = [(0, ["h1", "h2"])]
+    expected += [(i + 1, [f"a{i}", str(i)]) for i in range(9000)]
+    expected += [(9001 + i, [f"b{i}"]) for i in range(5000)]
+    assert got == expected
+
+
 def test_directory_size_ignores_hidden_names(spark):
     polls = spark.createDataFrame(
         [(T, T, "/in", "B/a.txt", "a.txt", False, 7), (T, T, "/in", "B/.hidden", ".hidden", False, 14),
