@@ -25,8 +25,11 @@ from labsort.llm import words as w
 SLOT_BITS = 20
 #: Labelled texts used for fitting, chosen by a hash of their id.
 MAX_ROWS = 10_000
-PASSES = 3
-ALPHA, BETA, L1, L2 = 0.3, 1.0, 1.0, 1.0
+PASSES = 8
+#: Weight of a toxic text against a harmless one.
+POSITIVE = 3.0
+#: The L1 penalty is a share of the number of texts, so that the same words survive at any size.
+ALPHA, BETA, L1_SHARE, L2 = 1.0, 1.0, 0.006, 1.0
 NOT_LETTERS = bytes(b for b in range(128) if not chr(b).isalnum())
 
 
@@ -53,14 +56,15 @@ def _fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             place, toxic = (batch.column(i).slice(texts.first, len(texts)).to_numpy() for i in (0, 1))
             rows += [(place[i], toxic[i], np.append(slots[first[i] : first[i + 1]], 1 << SLOT_BITS)) for i in range(len(texts))]
     rows.sort(key=lambda row: row[0])
+    penalty = L1_SHARE * len(rows)
     z, n, weight = np.zeros((3, (1 << SLOT_BITS) + 1))
     for _ in range(PASSES):
         for _, toxic, slots in rows:
-            gradient = 1 / (1 + np.exp(-weight[slots].sum())) - toxic
+            gradient = (1 / (1 + np.exp(-weight[slots].sum())) - toxic) * (1 + (POSITIVE - 1) * toxic)
             grown = n[slots] + gradient * gradient
             z[slots] += gradient - (np.sqrt(grown) - np.sqrt(n[slots])) / ALPHA * weight[slots]
             n[slots] = grown
-            kept = np.sign(z[slots]) * np.maximum(np.abs(z[slots]) - L1, 0)
+            kept = np.sign(z[slots]) * np.maximum(np.abs(z[slots]) - penalty, 0)
             weight[slots] = -kept / ((BETA + np.sqrt(grown)) / ALPHA + L2)
     used = np.flatnonzero(weight)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(weight[used])], ["slot", "weight"])
