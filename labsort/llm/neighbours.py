@@ -30,8 +30,8 @@ PROJECTIONS = 32
 COLLISIONS = 19
 #: First half-width of a window, in units of the common length, and its growth.
 WINDOW, RATIO = 1.0, 1.2
-#: Share of a block that the candidates must reach before the windows stop growing.
-CANDIDATES = 0.45
+#: Candidates that a block must yield before the windows stop growing: a share of it and a number.
+CANDIDATES, AT_LEAST = 0.45, 1000
 #: Most vectors and most queries that one task holds.
 BLOCK_VECTORS, BLOCK_QUERIES = 16384, 4096
 
@@ -64,7 +64,8 @@ def _nearest(ids: np.ndarray, vectors: np.ndarray, longest: float, query_ids: np
     np.put_along_axis(ranks, order, np.arange(n, dtype=np.uint16)[None], axis=1)
     lengths = np.sqrt((queries * queries).sum(axis=1))
     centres = ((queries / lengths[:, None]) @ lines[:-1]).T
-    wanted = min(n, k + 1 + int(CANDIDATES * n))
+    wanted = min(n, AT_LEAST + k + int(CANDIDATES * n))
+    rough = vectors.astype(np.float32)
     out, width, left = [], WINDOW, np.arange(len(queries))
     while len(left):
         edges = [[np.searchsorted(a, c[left] + move, side=side) for a, c in zip(arrays, centres, strict=True)]
@@ -78,19 +79,19 @@ def _nearest(ids: np.ndarray, vectors: np.ndarray, longest: float, query_ids: np
             if len(found) < wanted and span.min() < n:
                 wider.append(q)
             else:
-                out.append(_best(ids, vectors, found, query_ids[q], queries[q], k))
+                out.append(_best(ids, vectors, rough, found, query_ids[q], queries[q], k))
         left, width = np.array(wider, np.int64), width * RATIO
     return [np.concatenate(x) for x in zip(*out, strict=True)]
 
 
-def _best(ids: np.ndarray, vectors: np.ndarray, found: np.ndarray, query_id: int, query: np.ndarray,
-          k: int) -> tuple[np.ndarray, ...]:
+def _best(ids: np.ndarray, vectors: np.ndarray, rough: np.ndarray, found: np.ndarray, query_id: int,
+          query: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """The k largest inner products among the candidates, ties to smaller ids."""
     found = found[ids[found] != query_id]
-    score = vectors[found] @ query
+    score = rough[found] @ query.astype(np.float32)
     if len(found) > k:
         edge = np.partition(score, len(score) - k)[len(score) - k]
-        found = found[score >= edge - 1e-9 * (1 + abs(edge))]
+        found = found[score >= edge - 1e-4 * np.abs(score).max()]
     # Summed row by row, so that equal vectors have equal scores.
     score = (vectors[found] * query).sum(axis=1)
     best = np.lexsort((ids[found], -score))[:k]
