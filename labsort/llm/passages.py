@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labsort.llm import words as w
-from labsort.llm.storage import stored
+from labsort.llm.storage import small_side, stored
 
 ANCHOR_WORDS = 8
 #: Rows ahead that a row is compared with.
@@ -250,18 +250,20 @@ def _merged(spans: DataFrame) -> DataFrame:
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        kept = []
-        for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
-            if spans and text is not None:
+        table = pa.Table.from_batches([batch])
+        texts, spans = table["text"].to_pylist(), table["_spans"].to_pylist()
+        for i, (text, lost) in enumerate(zip(texts, spans, strict=True)):
+            if lost and text is not None:
                 data = text.encode()
                 found = w.split(next(w.chunks(pa.array([text]))))
                 at, parts = 0, []
-                for span in sorted(spans, key=lambda s: s["start_word"]):
-                    parts.append(data[at : found.start[span["start_word"]]])
-                    at = int(found.end[span["end_word"] - 1])
-                text = b"".join([*parts, data[at:]]).decode()
-            kept.append(text)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.string())], ["doc_id", "text"])
+                for span in sorted(lost, key=lambda s: s["start_word"]):
+                    if span["end_word"] <= len(found.start):
+                        parts.append(data[at : found.start[span["start_word"]]])
+                        at = int(found.end[span["end_word"] - 1])
+                texts[i] = b"".join([*parts, data[at:]]).decode()
+        place = table.schema.get_field_index("text")
+        yield from table.set_column(place, "text", pa.array(texts, pa.string())).to_batches()
 
 
 def without_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -269,15 +271,13 @@ def without_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     Keeps all columns; ``n_chars``, where present, follows the new text.
     """
-    spans = (repeated_passages(docs, min_words).where("removed").groupBy("doc_id")
-             .agg(F.collect_list(F.struct("start_word", "end_word")).alias("spans")))
-    touched = docs.select("doc_id", "text").join(spans, "doc_id")
-    cut = touched.mapInArrow(_cut, "doc_id long, text string").withColumnRenamed("text", "rest").dropDuplicates(["doc_id"])
-    out = docs.join(cut.withColumn("cut", F.lit(True)), "doc_id", "left").where("cut is null or trim(rest) != ''")
-    out = out.withColumn("text", F.when(F.col("cut"), F.col("rest")).otherwise(F.col("text")))
+    spans = stored(repeated_passages(docs, min_words).where("removed").groupBy("doc_id")
+                   .agg(F.collect_list(F.struct("start_word", "end_word")).alias("_spans")), "cuts")
+    rows = docs.join(small_side(spans), "doc_id", "left").select(*docs.columns, "_spans")
+    rows = rows.mapInArrow(_cut, rows.schema).where("_spans is null or trim(text) != ''")
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("cut"), F.length("rest")).otherwise(F.col("n_chars")))
-    return out.select(*docs.columns)
+        rows = rows.withColumn("n_chars", F.when(F.col("_spans").isNotNull(), F.length("text")).otherwise(F.col("n_chars")))
+    return rows.select(*docs.columns)
 
 
 def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labsort.llm.storage import new_path
+from labsort.llm.storage import new_path, small_side, stored
 
 
 class Rule(NamedTuple):
@@ -108,7 +108,7 @@ def _version(kind: Column, rules: list[Rule]) -> Column:
 def redacted(docs: DataFrame, ledger: str) -> DataFrame:
     """The documents with each secret replaced by ``[secret]``; other columns stay, n_chars follows."""
     found = scan(docs, ledger).where(F.size("spans") > 0).select(F.col("doc_id").alias("_id"), "spans").dropDuplicates(["_id"])
-    rows = docs.join(found, docs["doc_id"].eqNullSafe(found["_id"]), "left")
+    rows = docs.join(small_side(stored(found, "secret-spans")), docs["doc_id"].eqNullSafe(F.col("_id")), "left")
 
     def hide(done: Column, span: Column) -> Column:
         kept = F.substring(F.col("text"), done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from labsort.session import checkpoint_root
 
@@ -23,3 +24,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_path(df.sparkSession, purpose)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Most rows of a key table that is sent whole to every task (some tens of megabytes).
+SMALL = 2_000_000
+
+
+def small_side(keys: DataFrame) -> DataFrame:
+    """A stored key table, marked for broadcast if it has at most ``SMALL`` rows.
+
+    Beyond that the join shuffles both sides.
+    """
+    return F.broadcast(keys) if keys.count() <= SMALL else keys
