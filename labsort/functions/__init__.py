@@ -1,24 +1 @@
-"""Column expressions and ordering helpers shared by the operators."""
-
-from labsort.functions.ordering import last_marker_at_or_before, number_within
-from labsort.functions.text import (
-    bare_comma_cells,
-    contains_text,
-    date_text,
-    extension,
-    first_segment,
-    is_blank,
-    iso_local_text,
-    java_trim,
-    join_tail,
-    number_text,
-    part,
-    path_parts,
-    text_or_null_word,
-)
-
-__all__ = [
-    "bare_comma_cells", "contains_text", "date_text", "extension", "first_segment",
-    "is_blank", "iso_local_text", "java_trim", "join_tail", "last_marker_at_or_before",
-    "number_text", "number_within", "part", "path_parts", "text_or_null_word",
-]
+"""SQL expressions for the service's text rules, and ordered numbering."""

@@ -99,67 +99,3 @@ def bare_comma_cells_sql(line: str) -> str:
     """
     stripped = f"regexp_replace({line}, {raw(',+\\z')}, '')"
     return f"transform(split({stripped}, ',', -1), c -> {java_trim_sql('c')})"
-
-
-def col_of(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def extension(name: str = "name") -> Column:
-    """Lower-cased extension: ``a.bam.BAI`` -> ``bai``; ``.bam`` -> ``''``."""
-    return F.expr(extension_sql(name))
-
-
-def contains_text(value: Column | str, needle: str) -> Column:
-    """Literal substring test (no wildcards)."""
-    return F.instr(col_of(value), needle) > 0
-
-
-def java_trim(value: str) -> Column:
-    """Remove every character at or below U+0020 from both ends."""
-    return F.expr(java_trim_sql(value))
-
-
-def is_blank(value: str) -> Column:
-    """Null, empty or only Java white space (U+3000 counts, U+00A0 does not)."""
-    return F.expr(is_blank_sql(value))
-
-
-def text_or_null_word(value: Column | str) -> Column:
-    """String concatenation prints a null value as the word ``null``."""
-    return F.coalesce(col_of(value), F.lit("null"))
-
-
-def number_text(number: str) -> Column:
-    return F.expr(number_text_sql(number))
-
-
-def date_text(ts: str, session_time_zone: str = "UTC") -> Column:
-    return F.expr(date_text_sql(ts, session_time_zone))
-
-
-def iso_local_text(ts: str) -> Column:
-    return F.expr(iso_local_text_sql(ts))
-
-
-def bare_comma_cells(line: str) -> Column:
-    return F.expr(bare_comma_cells_sql(line))
-
-
-def path_parts(path: Column | str) -> Column:
-    """``/``-separated segments of a relative path."""
-    return F.split(col_of(path), "/")
-
-
-def part(parts: Column, index: int) -> Column:
-    """1-based segment, null past the end (safe under ANSI mode)."""
-    return F.get(parts, index - 1)
-
-
-def first_segment(path: Column | str) -> Column:
-    return F.substring_index(col_of(path), "/", 1)
-
-
-def join_tail(parts: Column, start: int) -> Column:
-    """Segments from the 1-based position ``start`` on, joined with ``/``."""
-    return F.array_join(F.slice(parts, start, F.greatest(F.size(parts) - start + 1, F.lit(0))), "/")

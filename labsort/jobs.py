@@ -325,7 +325,7 @@ def unmatched_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Production codes listed more than once in a batch's manifest."""
-    return manifest.duplicate_codes(ingest_manifests(spark, tables_dir))
+    return manifest.duplicate_codes(manifest.parse_rows(pipeline(spark, tables_dir).all_rows))
 
 
 def plate_layout(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -197,7 +197,10 @@ def _publish(verdict: DataFrame, staging_dir: str, result_dir: str) -> DataFrame
             try:
                 if status == "delivered":
                     os.makedirs(target_root, exist_ok=True)
-                    os.rename(staged, os.path.join(target_root, f"{r['batch']}{RESULT_MARKER_SUFFIX}"))
+                    target = os.path.join(target_root, f"{r['batch']}{RESULT_MARKER_SUFFIX}")
+                    # A repeated task finds its folder moved: only pending batches, which had none, get here.
+                    if os.path.isdir(staged) or not os.path.isdir(target):
+                        os.rename(staged, target)
                 elif os.path.isdir(staged):
                     shutil.rmtree(staged)
             except OSError as exc:
