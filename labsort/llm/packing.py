@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labsort.llm.storage import stored
+from labsort.llm.storage import small_side, stored
 
 SEQUENCE = 4096
 #: Length classes of a sequence; a piece is planned with the upper end of its class.
@@ -46,17 +46,28 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.roots = {b"": b""}
 
     def of(self, texts: list[str | None]) -> Iterator[bytes]:
         words = [(text or "").encode().split() for text in texts]
         if len(self) > REMEMBERED:
             self.clear()
-        new = list(set().union(*words) - self.keys())
+            self.roots = {b"": b""}
+        parts = {word: _root(word) for word in set().union(*words) - self.keys()}
+        new = list({part for both in parts.values() for part in both if part} - self.roots.keys())
         found = self.tokenizer.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)
-        self.update((word, np.array(x.ids, "<u4").tobytes()) for word, x in zip(new, found, strict=True))
+        self.roots.update((part, np.array(x.ids, "<u4").tobytes()) for part, x in zip(new, found, strict=True))
+        self.update((word, self.roots[root] + self.roots[stop]) for word, (root, stop) in parts.items())
         return (b"".join(map(self.__getitem__, x)) for x in words)
 
 
+def _root(word: bytes) -> tuple[bytes, bytes]:
+    """A word without its case and a closing comma or stop, which the tokenizer takes apart anyway."""
+    if word.isascii() and b"|>" not in word:
+        word = word.lower()
+    return (word[:-1], word[-1:]) if word[-1:] in (b",", b".") and word[-2:-1].isalpha() else (word, b"")
+
+
 @lru_cache(maxsize=1)
 def _word_ids(tokenizer_json: str) -> WordIds:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -198,7 +209,7 @@ def pack(parts: DataFrame) -> DataFrame:
     earlier = (Window.partitionBy("sequence_id").orderBy(F.desc("length"), "_tie")
                .rowsBetween(Window.unboundedPreceding, -1))
     placed = placed.select("_tie", "sequence_id", F.coalesce(F.sum("length").over(earlier), F.lit(0)).alias("offset"))
-    return parts.drop("_class", "_group").join(placed, "_tie").drop("_tie")
+    return parts.drop("_class", "_group").join(small_side(stored(placed, "places")), "_tie").drop("_tie")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
