@@ -26,8 +26,8 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-#: Most rows of a key table that is sent whole to every task (some tens of megabytes).
-SMALL = 2_000_000
+#: Most rows of a key table that is sent whole to every task (some tens of megabytes at most).
+SMALL = 500_000
 
 
 def small_side(keys: DataFrame) -> DataFrame:
