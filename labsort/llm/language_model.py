@@ -6,9 +6,10 @@ its history and its shorter forms are shifts and masks of it, and all counts,
 discounts and back-off weights are sums and joins over tables sharded by those
 integers.  The counts cover all trusted text.
 
-A text's log-probability is a sum of one weight per byte and order, looked up
-in a hash table of fixed size that every task holds.  Where two n-grams want
-one cell, the more frequent one keeps it and the other is treated as unseen.
+A text's log-probability is a sum of one weight per byte and order.  Texts are
+dealt into blocks; the distinct n-grams of a block are joined with the weights,
+which are sharded by the last three bytes, and the sums return to the block.
+Every n-gram of the trusted text counts, and no task holds more than a shard.
 
 A document passes if its perplexity is at most the limit of its language: a
 quantile of the trusted documents that were left out of the counts, times a
@@ -29,9 +30,14 @@ from labsort.llm import words as w
 from labsort.llm.storage import stored
 
 ORDER = 6
-#: Cells of the weight table: 12 bytes each, 48 MB in all.
-CELL_BITS = 22
+#: Bytes of text that are scored together; more share more n-grams but need more memory.
+BLOCK_BYTES = 1 << 24
+#: Weights in a shard, on average.
+SHARD_GRAMS = 1 << 20
+#: Blocks that share one copy of a shard; each further set of blocks gets its own.
+BLOCKS_AT_ONCE = 512
 BEGIN, END = 0, 1
+SCORES = pa.schema({"doc_id": pa.int64(), "lang": pa.string(), "n_bytes": pa.int64(), "perplexity": pa.float64()})
 #: One trusted document in so many sets the limits instead of the counts.
 HELD_BACK = 5
 QUANTILE = 0.95
@@ -84,7 +90,7 @@ def _discounted(counts: DataFrame) -> tuple[Column, Column]:
 
 
 def train(trusted: DataFrame, text_col: str = "text") -> DataFrame:
-    """Weights of all n-grams of trusted text: size, gram, n and weight.
+    """Weights of all n-grams of trusted text: size, gram and weight.
 
     The log-probability of a text is the sum of the weights of every n-gram,
     of each size, that ends at one of its bytes, plus log(1/256) per byte.
@@ -109,74 +115,115 @@ def train(trusted: DataFrame, text_col: str = "text") -> DataFrame:
                     .join(lower.select(F.col("gram").alias("shorter"), F.col("p").alias("base")), "shorter"))
         rest = F.col("backoff") * F.col("base")
         seen = stored(seen.select("gram", "n", (left / F.col("total") + rest).alias("p"), rest.alias("rest")), "gram-odds")
-        weights.append(seen.select(F.lit(size).alias("size"), "gram", "n", F.log(F.col("p") / F.col("rest")).alias("weight")))
+        weights.append(seen.select(F.lit(size).alias("size"), "gram", F.log(F.col("p") / F.col("rest")).alias("weight")))
         # What a history gives away is due at each byte that follows it.
         weights.append(backoff.select(F.lit(size - 1).alias("size"), F.col("history").alias("gram"),
-                                      F.col("total").alias("n"), F.log("backoff").alias("weight")))
+                                      F.log("backoff").alias("weight")))
         lower = seen
     every = weights[0]
     for more in weights[1:]:
         every = every.unionByName(more)
-    return every.groupBy("size", "gram").agg(F.max("n").alias("n"), F.sum("weight").alias("weight"))
-
-
-def _place(grams: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Cell and check number of each n-gram."""
-    if size < ORDER:
-        grams = grams & np.uint64((1 << 8 * size) - 1)
-    spread = (grams + np.uint64(size << 56)) * np.uint64(0x9E3779B97F4A7C15)
-    spread = (spread ^ (spread >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93)
-    return (spread >> np.uint64(64 - CELL_BITS)).astype(np.int64), spread.astype(np.uint32)
-
-
-def _placed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        size, gram = batch.column(0).to_numpy(), batch.column(1).to_numpy().view(np.uint64)
-        cell, check = np.zeros(len(size), np.int64), np.zeros(len(size), np.uint32)
-        for k in np.unique(size):
-            cell[size == k], check[size == k] = _place(gram[size == k], int(k))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(cell), pa.array(check.view(np.int32)), batch.column(2), batch.column(3)], ["cell", "check", "n", "weight"])
-
-
-def _table(weights: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
-    """The weight table, and the weight of the empty n-gram, due at every byte."""
-    cells = (weights.where("size > 0").select("size", "gram", "n", "weight")
-             .mapInArrow(_placed, "cell long, check int, n long, weight double")
-             .groupBy("cell").agg(F.max_by(F.struct("check", "weight"), F.struct("n", "check")).alias("kept"))
-             .select("cell", "kept.check", F.col("kept.weight").cast("float").alias("weight")).toArrow())
-    check, weight = np.zeros(1 << CELL_BITS, np.uint32), np.zeros(1 << CELL_BITS, np.float32)
-    cell = cells["cell"].to_numpy()
-    check[cell], weight[cell] = cells["check"].to_numpy().view(np.uint32), cells["weight"].to_numpy()
-    empty = weights.where("size = 0").first()
-    return check, weight, (empty["weight"] if empty else 0.0) - np.log(256)
-
-
-def _score(model) -> Callable:
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        checks, weights, each = model.value
-        for batch in batches:
-            for texts in w.chunks(batch.column(1), size=1 << 19):
-                grams, first = _grams(texts)
-                total = np.zeros(len(grams), np.float32)
-                for size in range(1, ORDER + 1):
-                    cell, check = _place(grams, size)
-                    total += np.where(checks[cell] == check, weights[cell], np.float32(0))
-                sums = np.add.reduceat(total, first[:-1], dtype=np.float64)
+    return every.groupBy("size", "gram").agg(F.sum("weight").alias("weight"))
+
+
+def _shard(gram, shards: int):
+    """Shard of an n-gram (numbers or a column): all its forms of three bytes and more share it."""
+    if isinstance(gram, Column):
+        return F.pmod(F.shiftright(gram.bitwiseAND(0xFFFFFF) * F.lit(2654435761), 16), F.lit(shards))
+    return ((gram & np.uint64(0xFFFFFF)) * np.uint64(2654435761) >> np.uint64(16)).astype(np.int64) % shards
+
+
+def _distinct(block: pa.Table, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of a block of texts in order, and their places sorted by shard."""
+    found = [np.unique(_grams(texts)[0]) for part in block["text"].chunks for texts in w.chunks(part)]
+    grams = np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64)
+    return grams, np.argsort(_shard(grams, shards), kind="stable")
+
+
+def _wanted(shards: int) -> Callable:
+    """The distinct n-grams of a block, one row per shard."""
+    def wanted(block: pa.Table) -> pa.Table:
+        grams, order = _distinct(block, shards)
+        grams = grams[order]
+        shard, first = np.unique(_shard(grams, shards), return_index=True)
+        parts = np.split(grams, first[1:])
+        return pa.table({"block": pa.array([block["block"][0].as_py()] * len(shard), pa.int64()),
+                         "shard": pa.array(shard), "grams": pa.array([x.tobytes() for x in parts], pa.binary())})
+    return wanted
+
+
+def _weigh(short: np.ndarray) -> Callable:
+    """Sum the weights of all forms of the wanted n-grams of a shard."""
+    def weigh(wanted: pa.Table, weights: pa.Table) -> pa.Table:
+        sums = []
+        size, gram = weights["size"].to_numpy(), weights["gram"].to_numpy().view(np.uint64)
+        weight = weights["weight"].to_numpy()
+        forms = []
+        for k in range(3, ORDER + 1):
+            order = np.argsort(gram[size == k])
+            forms.append((np.uint64((1 << 8 * k) - 1), gram[size == k][order], weight[size == k][order]))
+        for packed in wanted["grams"]:
+            grams = np.frombuffer(packed.as_buffer(), np.uint64)
+            total = short[(grams & np.uint64(0xFFFF)).astype(np.int64)]
+            for mask, known, value in forms:
+                if len(known):
+                    at = np.minimum(np.searchsorted(known, grams & mask), len(known) - 1)
+                    total = total + np.where(known[at] == grams & mask, value[at], 0)
+            sums.append(total.astype(np.float32).tobytes())
+        return pa.table({"block": wanted["block"], "shard": wanted["shard"], "sums": pa.array(sums, pa.binary())})
+    return weigh
+
+
+def _score(shards: int) -> Callable:
+    """Add up the weights of each text of a block."""
+    def score(block: pa.Table, weighed: pa.Table) -> pa.Table:
+        grams, order = _distinct(block, shards)
+        sums = np.empty(len(grams), np.float32)
+        packed = weighed.sort_by("shard")["sums"]
+        sums[order] = np.frombuffer(b"".join(x.as_py() for x in packed), np.float32)
+        out = []
+        for part in block.combine_chunks().to_batches():
+            for texts in w.chunks(part["text"]):
+                own, first = _grams(texts)
+                known, place = np.unique(own, return_inverse=True)
+                total = np.add.reduceat(sums[np.searchsorted(grams, known)][place], first[:-1], dtype=np.float64)
                 n = np.diff(first) - 1
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(texts.first, len(texts)), batch.column(2).slice(texts.first, len(texts)),
-                     pa.array(n - 1), pa.array(np.exp(-(sums / n + each)), mask=n == 1)],
-                    ["doc_id", "lang", "n_bytes", "perplexity"])
+                rows = part.slice(texts.first, len(texts))
+                out.append(pa.table({"doc_id": rows["doc_id"], "lang": rows["lang"], "n_bytes": pa.array(n - 1),
+                                     "perplexity": pa.array(np.exp(-total / n), mask=n == 1)}))
+        return pa.concat_tables(out) if out else SCORES.empty_table()
     return score
 
 
+def _short_weights(weights: DataFrame) -> np.ndarray:
+    """Per last two bytes: the weights of the n-grams of up to two bytes (65,793 at most)."""
+    rows = weights.where("size <= 2").select("size", "gram", "weight").toArrow()
+    size, gram, weight = (rows[c].to_numpy() for c in ("size", "gram", "weight"))
+    one, two = np.zeros(1 << 8), np.zeros(1 << 16)
+    one[gram[size == 1]], two[gram[size == 2]] = weight[size == 1], weight[size == 2]
+    return two + np.tile(one, 1 << 8)
+
+
 def perplexities(docs: DataFrame, weights: DataFrame) -> DataFrame:
     """doc_id, lang, n_bytes and perplexity per byte of each document."""
-    spark = docs.sparkSession
-    model = spark.sparkContext.broadcast(_table(weights))
+    weights = stored(weights, "gram-weights")
+    empty = weights.where("size = 0").first()
+    every_byte = (empty["weight"] if empty else 0.0) - np.log(256)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col("lang").cast("string").alias("lang"))
-    return texts.mapInArrow(_score(model), "doc_id long, lang string, n_bytes long, perplexity double")
+    blocks = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
+    shards = weights.count() // SHARD_GRAMS + 1
+    copies = blocks // BLOCKS_AT_ONCE + 1
+
+    texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+    wanted = (texts.groupBy("block").applyInArrow(_wanted(shards), "block long, shard long, grams binary")
+              .withColumn("copy", F.pmod("block", F.lit(copies))))
+    sharded = (weights.where("size > 2").select("size", "gram", "weight", _shard(F.col("gram"), shards).alias("shard"))
+               .withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long")))))
+    weighed = (wanted.groupBy("shard", "copy").cogroup(sharded.groupBy("shard", "copy"))
+               .applyInArrow(_weigh(_short_weights(weights)), "block long, shard long, sums binary"))
+    return (texts.groupBy("block").cogroup(weighed.groupBy("block"))
+            .applyInArrow(_score(shards), "doc_id long, lang string, n_bytes long, perplexity double")
+            .withColumn("perplexity", F.col("perplexity") * float(np.exp(-every_byte))))
 
 
 def scored(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:

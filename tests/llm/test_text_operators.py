@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from made_up_texts import ODD, prose
 from tokenizers import Tokenizer
 
@@ -164,3 +166,23 @@ def test_licence_notices(table):
         prose(50, 20) + "\nReleased under the MIT License.\n", "Licensed under CC BY-NC 4.0.", "The licensed plumber came."] + ODD
     rows = {r["doc_id"]: r["family"] for r in licences.find_notices(table(texts)).collect()}
     assert rows == {20: "mit", 21: "cc-by-nc", 22: "unknown"}
+
+
+def test_perplexity_sums_the_weights_of_every_gram(spark, table, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 200)
+    monkeypatch.setattr(language_model, "SHARD_GRAMS", 100)
+    monkeypatch.setattr(language_model, "BLOCKS_AT_ONCE", 2)
+    texts = [f"the quick fox number {i} sat by the old river é" for i in range(30)] + ["", None, "x", "zzz qqq 東京"]
+    weights = language_model.train(table(texts[:20]))
+    known = {(r["size"], r["gram"]): r["weight"] for r in weights.collect()}
+    found = {r["doc_id"]: r["perplexity"] for r in language_model.perplexities(table(texts), weights).collect()}
+    assert len(found) == len(texts)
+    for i, text in enumerate(texts):
+        if not text:
+            assert found[i] is None
+            continue
+        data = bytes(5) + b"\0" + text.encode() + b"\1"
+        total = sum(known.get((k, int.from_bytes(data[end - k : end], "big")), 0.0)
+                    for end in range(6, len(data) + 1) for k in range(1, 7))
+        n = len(text.encode()) + 1
+        assert found[i] == pytest.approx(math.exp(-total / n - known[0, 0] + math.log(256)), rel=1e-4)
