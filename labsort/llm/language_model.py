@@ -31,7 +31,9 @@ from labsort.llm.storage import stored
 
 ORDER = 6
 #: Bytes of text that are scored together; more share more n-grams but need more memory.
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 25
+#: Cells of the tables that a task finds the n-grams of a block with.
+CELL_BITS = 22
 #: Weights in a shard, on average.
 SHARD_GRAMS = 1 << 20
 #: Blocks that share one copy of a shard; each further set of blocks gets its own.
@@ -133,10 +135,26 @@ def _shard(gram, shards: int):
     return ((gram & np.uint64(0xFFFFFF)) * np.uint64(2654435761) >> np.uint64(16)).astype(np.int64) % shards
 
 
+def _cell(grams: np.ndarray) -> np.ndarray:
+    return (grams * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+
+
 def _distinct(block: pa.Table, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of a block of texts in order, and their places sorted by shard."""
-    found = [np.unique(_grams(texts)[0]) for part in block["text"].chunks for texts in w.chunks(part)]
-    grams = np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64)
+    """The distinct n-grams of a block of texts in order, and their places sorted by shard.
+
+    Most n-grams are found in a table that keeps the first one of each cell;
+    only those that want a taken cell are sorted.
+    """
+    table = np.zeros(1 << CELL_BITS, np.uint64)  # 0 is the begin mark's n-gram, which every text has.
+    found = [np.zeros(1, np.uint64)]
+    for part in block["text"].chunks:
+        for texts in w.chunks(part):
+            grams, _ = _grams(texts)
+            cell = _cell(grams)
+            free = np.flatnonzero(table[cell] == 0)
+            table[cell[free]] = grams[free]
+            found.append(np.unique(grams[table[cell] != grams]))
+    grams = np.unique(np.concatenate([table[table > 0], *found]))
     return grams, np.argsort(_shard(grams, shards), kind="stable")
 
 
@@ -181,12 +199,19 @@ def _score(shards: int) -> Callable:
         sums = np.empty(len(grams), np.float32)
         packed = weighed.sort_by("shard")["sums"]
         sums[order] = np.frombuffer(b"".join(x.as_py() for x in packed), np.float32)
+        # A cell that one n-gram of the block wants holds its sum; the others are searched.
+        cell = _cell(grams)
+        table = np.zeros(1 << CELL_BITS, np.float32)
+        table[cell] = sums
+        table[np.bincount(cell, minlength=len(table)) > 1] = np.nan
         out = []
         for part in block.combine_chunks().to_batches():
             for texts in w.chunks(part["text"]):
                 own, first = _grams(texts)
-                known, place = np.unique(own, return_inverse=True)
-                total = np.add.reduceat(sums[np.searchsorted(grams, known)][place], first[:-1], dtype=np.float64)
+                each = table[_cell(own)]
+                unsure = np.flatnonzero(np.isnan(each))
+                each[unsure] = sums[np.searchsorted(grams, own[unsure])]
+                total = np.add.reduceat(each, first[:-1], dtype=np.float64)
                 n = np.diff(first) - 1
                 rows = part.slice(texts.first, len(texts))
                 out.append(pa.table({"doc_id": rows["doc_id"], "lang": rows["lang"], "n_bytes": pa.array(n - 1),
