@@ -33,7 +33,7 @@ ORDER = 6
 #: Bytes of text that are scored together; more share more n-grams but need more memory.
 BLOCK_BYTES = 1 << 25
 #: Cells of the tables that a task finds the n-grams of a block with.
-CELL_BITS = 22
+CELL_BITS = 23
 #: Weights in a shard, on average.
 SHARD_GRAMS = 1 << 20
 #: Blocks that share one copy of a shard; each further set of blocks gets its own.
