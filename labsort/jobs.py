@@ -19,7 +19,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labsort.operators import delivery, manifest, outcomes, readiness, retire, routing, tasklog
+from labsort.operators import delivery, manifest, outcomes, readiness, retire, routing, tasklog, tracking
 from labsort.plans import outputs
 from labsort.session import shared, work_folder
 from labsort.sinks import tables as table_sinks
@@ -395,6 +395,19 @@ def merge_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline(spark, tables_dir).variants
 
 
+# ---- tracking -----------------------------------------------------------------
+
+def trace_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each ordered sample stands, from missing to delivered."""
+    p = pipeline(spark, tables_dir)
+    return tracking.trace_samples(manifest.parse_rows(p.all_rows), p.entries, p.tree, p.health, p.copy_errors)
+
+
+def stale_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered batches, with what changed after their delivery."""
+    return tracking.stale_deliveries(pipeline(spark, tables_dir).tree)
+
+
 # ---- task log -----------------------------------------------------------------
 
 def ingest_task_log(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
