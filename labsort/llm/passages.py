@@ -202,7 +202,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_i
     """Stretches of at least ``min_words`` words that also stand in another document.
 
     Returns doc_id, start_word and end_word (exclusive), n_words, and removed:
-    whether a document with a smaller id keeps the passage.
+    whether a document with a smaller id keeps the passage.  Spans of a document
+    do not overlap: where a passage that it keeps runs into one that it loses,
+    only the rest is listed as kept, which may be shorter than ``min_words``.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("text is not null")
@@ -233,12 +235,25 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_i
         "doc_id", "removed", (F.col("position") - F.col("l")).alias("start"),
         (F.col("position") + F.col("r") + ANCHOR_WORDS).alias("end"))
     merged = _merged(spans)
-    lost = merged.where("removed").select("doc_id").distinct().withColumn("loses", F.lit(True))
-    return (merged.join(lost, "doc_id", "left").where("removed or loses is null")
+    return (merged.where("removed").unionByName(_not_removed(merged))
             .select("doc_id", F.col("start").alias("start_word"), F.col("end").alias("end_word"),
                     (F.col("end") - F.col("start")).alias("n_words"), "removed"))
 
 
+def _not_removed(spans: DataFrame) -> DataFrame:
+    """What is left of a document's other spans outside its removed ones."""
+    step = F.when(F.col("removed"), F.struct(F.lit(0).alias("kept"), F.lit(1).alias("lost"))).otherwise(
+        F.struct(F.lit(1).alias("kept"), F.lit(0).alias("lost")))
+    ends = spans.withColumn("step", step).select("doc_id", F.inline(F.array(
+        F.struct(F.col("start").alias("start"), F.col("step.kept").alias("kept"), F.col("step.lost").alias("lost")),
+        F.struct(F.col("end").alias("start"), (-F.col("step.kept")).alias("kept"), (-F.col("step.lost")).alias("lost")))))
+    by = Window.partitionBy("doc_id").orderBy("start")
+    return (ends.groupBy("doc_id", "start").agg(F.sum("kept").alias("kept"), F.sum("lost").alias("lost"))
+            .select("doc_id", "start", F.lead("start").over(by).alias("end"), F.sum("kept").over(by).alias("kept"),
+                    F.sum("lost").over(by).alias("lost"))
+            .where("kept > 0 and lost = 0").select("doc_id", F.lit(False).alias("removed"), "start", "end"))
+
+
 def _merged(spans: DataFrame) -> DataFrame:
     """Join overlapping spans of a document."""
     by = Window.partitionBy("doc_id", "removed").orderBy("start", "end")

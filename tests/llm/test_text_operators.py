@@ -85,6 +85,13 @@ def test_repeated_passages_are_found_and_cut(table):
     assert passages.repeated_passages(table([])).count() == 0
 
 
+def test_a_document_keeps_one_passage_and_loses_another(table):
+    first, second = (" ".join(prose(seed, 60).split()) for seed in (77, 78))
+    texts = [prose(300, 70) + " " + first, f"{prose(301, 70)} {first} {prose(302, 70)} {second}", second + " " + prose(303, 70)]
+    found = {(r["doc_id"], r["start_word"], r["end_word"], r["removed"]) for r in passages.repeated_passages(table(texts)).collect()}
+    assert found == {(0, 70, 130, False), (1, 70, 130, True), (1, 200, 260, False), (2, 0, 60, True)}
+
+
 def test_bpe_agrees_with_the_tokenizer(table):
     r = random.Random(3)
     letters = "  aabehinorst\n\t\x1c\x85 　''0129é漢😀<|>"
