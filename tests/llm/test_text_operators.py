@@ -68,6 +68,21 @@ def test_similar_groups_against_all_pairs(table):
     assert set_join.similar_groups(table([])).count() == 0
 
 
+def test_similar_texts_whose_words_all_occur_elsewhere(table):
+    texts = ["elm fir hazel larch pine rowan willow", "ash birch cedar fir oak rowan",
+             "ash birch cedar fir hazel maple rowan willow", "birch fir larch maple rowan",
+             "ash birch fir hazel larch maple pine rowan"]
+    sets = [set(text.split()) for text in texts]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 60 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    found = set_join.similar_groups(table(texts), width=1, percent=60).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(group))
+
+
 def test_repeated_passages_are_found_and_cut(table):
     passage = " ".join(prose(77, 60).split())
     texts = [*ODD, *(prose(100 + i, 90) + " " + passage + " " + prose(200 + i, 30) for i in range(4)), prose(9, 300),
