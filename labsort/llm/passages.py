@@ -1,12 +1,12 @@
-"""Passages that repeat between documents, found with a sparse suffix array.
+"""Passages that repeat between documents, found through all windows of ``min_words`` words.
 
-Only suffixes that begin at minimisers are kept: the smallest hash of
-``ANCHOR_WORDS`` successive words within any stretch of ``min_words`` words.
-Equal passages of that length therefore share a suffix start, wherever they
-stand.  The suffixes are sorted over the whole cluster by what follows their
-start, neighbours are compared, and matches grow to the right and the left as
-far as the words agree.  Partitions are cut by rank, not by key, so a passage
-that stands in a third of all documents is spread like any other.
+Every window is represented by an anchor: the ``ANCHOR_WORDS`` successive words
+in it with the smallest hash.  Equal windows have equal anchors, so only windows
+whose anchor stands in several documents need a look, and the anchors are far
+fewer than the windows.  Those windows are grouped by the hash of all their words,
+which finds every repeat, however common its parts are elsewhere.  Groups are
+reduced to their smallest and largest document before they are shuffled, so a
+passage that stands in a third of all documents is spread like any other.
 
 A repeated passage stays in the document with the smallest id and counts as
 removable in the others.  Words are separated by ASCII white space and compared
@@ -27,25 +27,10 @@ from labsort.llm import words as w
 from labsort.llm.storage import small_side, stored
 
 ANCHOR_WORDS = 8
-#: Rows ahead that a row is compared with.
-NEIGHBOURS = 3
-#: Suffixes sorted in one task; a task holds about 250 bytes for each.
-TASK_SUFFIXES = 150_000
 
-SUFFIX = "anchor long, after binary, before binary, doc_id long, position long"
-FOUND = ("doc_id long, position long, run long, run_doc long, run_last long, run_left int, run_right int, "
-         "left int, right int, lost_left int, lost_right int, edge int, anchor long, after binary, before binary")
 
-
-def _minimisers(found: w.Words, reach: int, min_words: int) -> np.ndarray:
-    """Starts of the smallest anchors of all stretches of ``min_words`` words within a text."""
-    hashes, at = w.shingles(found, ANCHOR_WORDS)
-    n = len(found.hash)
-    left = np.repeat(found.first[1:], found.counts()) - np.arange(n)
-    stretches = np.flatnonzero(left >= min_words)
-    if not len(stretches):
-        return stretches
-    width = reach + 1
+def _anchors(hashes: np.ndarray, at: np.ndarray, stretches: np.ndarray, n: int, width: int) -> np.ndarray:
+    """Start of the smallest of the ``width`` anchors in each stretch."""
     bits = np.uint64(int(n).bit_length())
     ranked = np.full(-(-n // width) * width + width, np.iinfo(np.uint64).max)
     ranked[at] = (hashes >> bits << bits) | at.astype(np.uint64)
@@ -53,148 +38,43 @@ def _minimisers(found: w.Words, reach: int, min_words: int) -> np.ndarray:
     ahead = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
     behind = np.minimum.accumulate(rows, axis=1).ravel()
     least = np.minimum(ahead[stretches], behind[stretches + width - 1])
-    chosen = np.zeros(n, bool)
-    chosen[(least & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)] = True
-    return np.flatnonzero(chosen)
+    return (least & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
 
 
-def _suffixes(min_words: int) -> Callable:
-    """Per minimiser: its anchor and a 16-bit code for each of the words after and before it (0: none)."""
+def _windows(min_words: int) -> Callable:
+    """Per anchor of a text: the first window that it represents, and the hashes of this and the next ones."""
     reach = min_words - ANCHOR_WORDS
 
-    def suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for texts in w.chunks(batch.column(1)):
                 found = w.split(texts)
-                starts = _minimisers(found, reach, min_words)
-                if not len(starts):
+                n = len(found.hash)
+                stretches = np.flatnonzero(np.repeat(found.first[1:], found.counts()) - np.arange(n) >= min_words)
+                if not len(stretches):
                     continue
-                owner = found.text()[starts]
-                first, last = found.first[owner][:, None], found.first[owner + 1][:, None]
-                codes = (found.hash >> np.uint64(32)) % np.uint64(65535) + np.uint64(1)
-                codes = np.pad(codes.astype(np.uint16), (reach, min_words))
-                anchor = np.zeros(len(starts), np.uint64)
-                for k in range(ANCHOR_WORDS):
-                    anchor = anchor * np.uint64(0x9E3779B97F4A7C15) + found.hash[starts + k]
-                sides = []
-                for step in (np.arange(reach) + ANCHOR_WORDS, -1 - np.arange(reach)):
-                    places = starts[:, None] + step
-                    side = np.where((places >= first) & (places < last), codes[places + reach], 0).astype(np.uint16)
-                    sides.append(pa.FixedSizeBinaryArray.from_buffers(
-                        pa.binary(2 * reach), len(starts), [None, pa.py_buffer(side.tobytes())]).cast(pa.binary()))
+                hashes, at = w.shingles(found, ANCHOR_WORDS)
+                anchor = _anchors(hashes, at, stretches, n, reach + 1)
+                by_word = np.zeros(n, np.uint64)
+                by_word[at] = hashes
+                whole = np.zeros(len(stretches), np.uint64)
+                for step in (*range(0, reach, ANCHOR_WORDS), reach):
+                    whole = whole * np.uint64(0x9E3779B97F4A7C15) + by_word[stretches + step]
+                begins = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+                owner = found.text()[stretches[begins]]
+                lists = pa.ListArray.from_arrays(pa.array(np.append(begins, len(stretches)).astype(np.int32)),
+                                                 pa.array(w.mix(whole).view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(w.mix(anchor).view(np.int64)), *sides, pa.array(ids[texts.first + owner], pa.int64()),
-                     pa.array(starts - first[:, 0])], ["anchor", "after", "before", "doc_id", "position"])
-    return suffixes
-
-
-def _agreeing(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """How many leading codes agree, row by row."""
-    differs = np.ones((len(x), x.shape[1] + 1), bool)
-    differs[:, :-1] = (x != y) | (x == 0)
-    return differs.argmax(axis=1)
-
+                    [pa.array(by_word[anchor[begins]].view(np.int64)), pa.array(ids[texts.first + owner], pa.int64()),
+                     pa.array(stretches[begins] - found.first[owner]), lists], ["anchor", "doc_id", "start", "windows"])
+    return windows
 
-def _links(anchor: np.ndarray, after: np.ndarray, before: np.ndarray, x: np.ndarray, y: np.ndarray,
-           min_words: int) -> tuple[np.ndarray, ...]:
-    """For rows x and y in pairs: whether they repeat a passage, and how far it goes left and right."""
-    same = np.flatnonzero(anchor[x] == anchor[y])
-    left, right = np.zeros((2, len(x)), np.int64)
-    left[same] = _agreeing(before[x[same]], before[y[same]])
-    right[same] = _agreeing(after[x[same]], after[y[same]])
-    linked = np.zeros(len(left), bool)
-    linked[same] = left[same] + right[same] + ANCHOR_WORDS >= min_words
-    return linked, left, right
-
-
-def _shared(anchor: np.ndarray, after: np.ndarray, before: np.ndarray, doc: np.ndarray,
-            min_words: int) -> np.ndarray:
-    """What each row shares with near neighbours in other documents, and loses to smaller ones.
-
-    Neighbours are taken in two orders, by the words after and by those before
-    the anchor: a passage may end soon after it and yet begin long before.
-    """
-    n = len(anchor)
-    own = np.full((4, n), -1, np.int64)
-    common = np.flatnonzero(np.append(anchor[1:] == anchor[:-1], False) | np.append(False, anchor[1:] == anchor[:-1]))
-    text = np.ascontiguousarray(before[common]).view(f"S{2 * before.shape[1]}").ravel()
-    rank = np.unique(text, return_inverse=True)[1]
-    for order in (common, common[np.lexsort((common, rank, anchor[common]))]):
-        for step in range(1, NEIGHBOURS + 1):
-            x, y = order[:-step], order[step:]
-            linked, left, right = _links(anchor, after, before, x, y, min_words)
-            linked &= doc[x] != doc[y]
-            for here, there in ((x[linked], y[linked]), (y[linked], x[linked])):
-                smaller = doc[there] < doc[here]
-                for k, side in ((0, left[linked]), (1, right[linked])):
-                    own[k, here] = np.maximum(own[k, here], side)
-                    own[k + 2, here[smaller]] = np.maximum(own[k + 2, here[smaller]], side[smaller])
-    return own
 
-
-def _compare(min_words: int) -> Callable:
-    """Compare the neighbours of one sorted partition; give rows that match, and its two edge rows."""
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        rows = pa.Table.from_batches(batches) if (batches := list(batches)) else None
-        if not rows:
-            return
-        rows = rows.combine_chunks()
-        n = len(rows)
-        anchor, doc, position = (rows[c].to_numpy() for c in ("anchor", "doc_id", "position"))
-        after, before = (np.frombuffer(b"".join(rows[c].to_pylist()), np.uint16).reshape(n, -1)
-                         for c in ("after", "before"))
-        linked, left, right = _links(anchor, after, before, np.arange(n - 1), np.arange(1, n), min_words)
-        begins = np.flatnonzero(np.append(True, ~linked))
-        run = np.cumsum(np.append(True, ~linked)) - 1
-        far = np.int64(1 << 20)
-        run_left, run_right = (np.minimum.reduceat(np.append(far, np.where(linked, side, far)), begins)
-                               for side in (left, right))
-        run_doc, run_last = np.minimum.reduceat(doc, begins), np.maximum.reduceat(doc, begins)
-        own = _shared(anchor, after, before, doc, min_words)
-        edge = np.zeros(n, np.int32)
-        edge[0], edge[-1] = 1, edge[-1] + 2
-        if n == 1:
-            edge[0] = 3
-        keep = np.flatnonzero((np.bincount(run)[run] > 1) | (own[0] >= 0) | (edge > 0) | (run == run[0]) | (run == run[-1]))
-        part = TaskContext.get().partitionId()
-        number = run[keep]
-        nothing = pa.array(edge[keep] == 0)
-        sides = [pa.compute.if_else(nothing, pa.scalar(None, pa.binary()), rows[c].combine_chunks().take(pa.array(keep)))
-                 for c in ("after", "before")]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(x) for x in (doc[keep], position[keep], (np.int64(part) << 32) + number, run_doc[number],
-                                   run_last[number])]
-            + [pa.array(x.astype(np.int32)) for x in (run_left[number], run_right[number], *own[:, keep], edge[keep])]
-            + [pa.array(anchor[keep]), *sides], [c.split()[0] for c in FOUND.split(", ")])
-    return compare
-
-
-def _across_partitions(edges: list, min_words: int) -> list[tuple]:
-    """Runs that go on in the next partition: (run, run_doc, run_last, run_left, run_right) as a whole."""
-    edges.sort(key=lambda r: (r["run"] >> 32, r["edge"] == 2))
-    chains, out = [], []
-    for r in edges:
-        if chains and r["edge"] != 2 and (last := chains[-1][-1]):
-            sides = [np.frombuffer(bytes(x[c]), np.uint16)[None] for c in ("after", "before") for x in (last, r)]
-            right, left = int(_agreeing(*sides[:2])[0]), int(_agreeing(*sides[2:])[0])
-            if last["anchor"] == r["anchor"] and left + right + ANCHOR_WORDS >= min_words:
-                chains[-1].append(r | {"link": (left, right)})
-                continue
-        if chains and r["run"] == chains[-1][-1]["run"]:
-            chains[-1].append(r)
-            continue
-        chains.append([r])
-    for chain in chains:
-        if any("link" in r for r in chain):
-            links = [r["link"] for r in chain if "link" in r]
-            whole = (min(r["run_doc"] for r in chain), max(r["run_last"] for r in chain),
-                     min([r["run_left"] for r in chain] + [x[0] for x in links]),
-                     min([r["run_right"] for r in chain] + [x[1] for x in links]))
-            out += [(run, *whole) for run in {r["run"] for r in chain}]
-    return out
+def _in_several(rows: DataFrame, key: str) -> DataFrame:
+    """Keys that stand in several documents, with the smallest of these."""
+    return (rows.groupBy(key).agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
+            .where("keeper < last").drop("last"))
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id",
@@ -206,35 +86,18 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_i
     do not overlap: where a passage that it keeps runs into one that it loses,
     only the rest is listed as kept, which may be shorter than ``min_words``.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("text is not null")
-    suffixes = texts.mapInArrow(_suffixes(min_words), SUFFIX)
-    total = texts.select(F.sum(F.length("text"))).first()[0] or 0
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // (120 * TASK_SUFFIXES) + 1)
-    order = ["anchor", "after", "before", "doc_id", "position"]
-    found = stored(suffixes.repartitionByRange(int(tasks), *order).sortWithinPartitions(*order)
-                   .mapInArrow(_compare(min_words), FOUND), "repeats")
-
-    # Two rows for each partition at most.
-    edges = [r.asDict() for r in found.where("edge > 0").collect()]
-    whole = spark.createDataFrame(_across_partitions(edges, min_words),
-                                  "run long, doc long, last long, l int, r int")
-    rows = found.drop("anchor", "after", "before", "edge").join(F.broadcast(whole), "run", "left")
-    for new, old in (("doc", "run_doc"), ("last", "run_last"), ("l", "run_left"), ("r", "run_right")):
-        rows = rows.withColumn(new, F.coalesce(new, old))
-    common = (F.col("doc") < F.col("last")) & (F.col("l") + F.col("r") + ANCHOR_WORDS >= min_words) & (F.col("l") < 1 << 20)
-    later = common & (F.col("doc_id") > F.col("doc"))
-
-    def side(both, own: str, run: str):
-        return F.greatest(F.when(both, F.col(run)).otherwise(-1), F.col(own))
-
-    spans = rows.select("doc_id", "position", F.inline(F.array(
-        F.struct(F.lit(False).alias("removed"), side(common, "left", "l").alias("l"), side(common, "right", "r").alias("r")),
-        F.struct(F.lit(True).alias("removed"), side(later, "lost_left", "l").alias("l"),
-                 side(later, "lost_right", "r").alias("r"))))).where("l >= 0").select(
-        "doc_id", "removed", (F.col("position") - F.col("l")).alias("start"),
-        (F.col("position") + F.col("r") + ANCHOR_WORDS).alias("end"))
-    merged = _merged(spans)
+    anchored = stored(texts.mapInArrow(_windows(min_words), "anchor long, doc_id long, start long, windows array<long>"),
+                      "windows")
+    anchors = stored(_in_several(anchored, "anchor").select("anchor"), "anchors")
+    rows = stored(anchored.join(small_side(anchors), "anchor", "left_semi").drop("anchor"), "candidates")
+    single = rows.select("doc_id", "start", F.posexplode("windows").alias("step", "window"))
+    repeats = stored(_in_several(single, "window"), "repeats")
+    # Stored before the spans are joined, so that a very common window can be split between tasks.
+    found = stored(single.join(small_side(repeats), "window")
+                   .select("doc_id", (F.col("doc_id") > F.col("keeper")).alias("removed"),
+                           (F.col("start") + F.col("step")).alias("start")), "repeated")
+    merged = stored(_merged(found.withColumn("end", F.col("start") + min_words)), "spans")
     return (merged.where("removed").unionByName(_not_removed(merged))
             .select("doc_id", F.col("start").alias("start_word"), F.col("end").alias("end_word"),
                     (F.col("end") - F.col("start")).alias("n_words"), "removed"))
@@ -258,7 +121,7 @@ def _merged(spans: DataFrame) -> DataFrame:
     """Join overlapping spans of a document."""
     by = Window.partitionBy("doc_id", "removed").orderBy("start", "end")
     before = F.max("end").over(by.rowsBetween(Window.unboundedPreceding, -1))
-    return (spans.distinct().withColumn("new", F.coalesce((F.col("start") > before).cast("int"), F.lit(1)))
+    return (spans.withColumn("new", F.coalesce((F.col("start") > before).cast("int"), F.lit(1)))
             .withColumn("n", F.sum("new").over(by))
             .groupBy("doc_id", "removed", "n").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("n"))
 

@@ -9,11 +9,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from made_up_texts import ODD, prose
 from tokenizers import Tokenizer
 
-from labsort.llm import bpe, language_model, licences, packing, passages, quality_rules, secrets, set_join, toxicity
+from labsort.llm import bpe, language_model, licences, packing, passages, quality_rules, secrets, set_join, toxicity, words
 from labsort.llm.storage import new_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -107,6 +108,23 @@ def test_a_document_keeps_one_passage_and_loses_another(table):
     assert found == {(0, 70, 130, False), (1, 70, 130, True), (1, 200, 260, False), (2, 0, 60, True)}
 
 
+def with_common_ending(passages_and_copies: list[tuple[int, int]], others: int) -> list[str]:
+    """Texts whose shared passages all end in one phrase, which many other texts hold as well."""
+    pool = " ".join(prose(500, 20_000).split())
+    found = words.split(next(words.chunks(pa.array([pool]))))
+    least = int(words.shingles(found, passages.ANCHOR_WORDS)[0].argmin())
+    phrase = " ".join(pool.split()[least : least + passages.ANCHOR_WORDS])
+    starts = [seed for seed, copies in passages_and_copies for _ in range(copies)] + list(range(10_000, 10_000 + others))
+    texts = [f"{prose(seed, 42)} {phrase} {prose(40_000 + i, 45)}" for i, seed in enumerate(starts)]
+    random.Random(1).shuffle(texts)
+    return texts
+
+
+def test_one_copy_stays_of_a_passage_that_ends_in_a_common_phrase(table):
+    found = passages.repeated_passages(table(with_common_ending([(600, 40)], 400))).collect()
+    assert Counter(r["removed"] for r in found) == {True: 39, False: 1}
+
+
 def test_bpe_agrees_with_the_tokenizer(table):
     r = random.Random(3)
     letters = "  aabehinorst\n\t\x1c\x85 　''0129é漢😀<|>"
