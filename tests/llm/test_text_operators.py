@@ -125,6 +125,11 @@ def test_one_copy_stays_of_a_passage_that_ends_in_a_common_phrase(table):
     assert Counter(r["removed"] for r in found) == {True: 39, False: 1}
 
 
+def test_pairs_are_found_among_many_texts_with_their_last_words(table):
+    found = passages.repeated_passages(table(with_common_ending([(700 + i, 2) for i in range(20)], 400))).collect()
+    assert Counter(r["removed"] for r in found) == {True: 20, False: 20}
+
+
 def test_bpe_agrees_with_the_tokenizer(table):
     r = random.Random(3)
     letters = "  aabehinorst\n\t\x1c\x85 　''0129é漢😀<|>"
