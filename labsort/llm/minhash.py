@@ -12,9 +12,10 @@ together:
 * documents with equal sets are one node;
 * every member of a bucket is first compared with the smallest one only, and
   links that hold on the full sets merge into groups;
-* only members of different groups are compared with each other, by signature
-  in blocks of bounded size, and pairs that look similar are checked on the
-  full sets.
+* only members of different groups are compared with each other, in blocks of
+  bounded size that hold their signatures and full sets.  A block passes on
+  only the links that join groups, so a large family of texts that are nearly
+  similar enough gives few rows.
 
 Groups are connected components, found by alternating star operations.
 """
@@ -36,8 +37,8 @@ BANDS = 32
 BAND_HASHES = 5
 #: A pair's estimate may lie this many standard deviations below the threshold.
 SLACK = 6
-#: Bucket members that a task compares with as many others.
-BLOCK_SETS = 2048
+#: Bucket members that a task compares with as many others, and the shingles of their sets.
+BLOCK_SETS, BLOCK_SHINGLES = 2048, 1 << 20
 #: Shingles of the sets that one task checks against each other.
 TASK_SHINGLES = 1 << 22
 
@@ -101,14 +102,16 @@ def _signature_rows(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 
 def _buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Bucket keys of each set, one per band."""
+    """Bucket keys of each set, one per band; the remainder of a key by ``BANDS`` is its band."""
     for batch in batches:
         if not len(batch):
             continue
         bands = _signature_rows(batch.column(1)).reshape(len(batch), BANDS, BAND_HASHES).astype(np.uint64)
-        keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), bands.shape[:2])
+        number = np.arange(BANDS, dtype=np.uint64)
+        keys = np.broadcast_to(number, bands.shape[:2])
         for i in range(BAND_HASHES):
             keys = w.mix(keys * np.uint64(0x100000001B3) + bands[:, :, i])
+        keys = keys - keys % np.uint64(BANDS) + number
         ids = np.repeat(batch.column(0).to_numpy(), BANDS)
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(keys.reshape(-1).view(np.int64))], ["id", "bucket"])
 
@@ -130,24 +133,49 @@ def _alike(percent: int) -> Callable:
     return alike
 
 
-def _mixed_pairs(percent: int) -> Callable:
-    """Similar signatures within each bucket block, between sets of different groups."""
+def _joining_links(percent: int) -> Callable:
+    """Links within each bucket block that join groups; members of one group are not compared."""
     least = _least_equal(percent)
 
-    def pairs(table: pa.Table) -> pa.Table:
-        ids, group, side, part, size = (table[c].to_numpy() for c in ("id", "grp", "side", "part", "n_shingles"))
-        minima = _signature_rows(table["signature"])
+    def links(table: pa.Table) -> pa.Table:
+        ids, group, side, bucket, part, size = (table[c].to_numpy() for c in ("id", "grp", "side", "bucket", "part", "n_shingles"))
+        minima, raw = _signature_rows(table["signature"]), table["shingles"].to_pylist()
+        group = group.copy()
         order = np.argsort(part, kind="stable")
-        found = [np.zeros((2, 0), np.int64)]
+        found = []
         for rows in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+            sets, number = _numbered_sets([raw[i] for i in rows])
+            place = dict(zip(rows.tolist(), range(len(rows)), strict=True))
+            own = np.zeros(number, bool)
             second = rows[(side[rows] & 2) > 0]
             for i in rows[(side[rows] & 1) > 0]:
-                other = second[(group[second] != group[i]) & (100 * np.minimum(size[second], size[i]) >= percent * np.maximum(size[second], size[i]))]
-                other = other[(minima[other] == minima[i]).sum(axis=1) >= least]
-                found.append(np.stack([np.minimum(ids[i], ids[other]), np.maximum(ids[i], ids[other])]))
-        a, b = np.unique(np.concatenate(found, axis=1), axis=1)
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
-    return pairs
+                other = second[(group[second] != group[i])
+                               & (100 * np.minimum(size[second], size[i]) >= percent * np.maximum(size[second], size[i]))]
+                if side[i] == 3:
+                    other = other[ids[other] > ids[i]]
+                equal = minima[other] == minima[i]
+                # Of the buckets that two sets share, only the first compares them.
+                first = equal.reshape(-1, BANDS, BAND_HASHES).all(axis=2).argmax(axis=1) == bucket[i] % BANDS
+                other = other[first & (equal.sum(axis=1) >= least)]
+                if not len(other):
+                    continue
+                own[sets[place[i]]] = True
+                shared = np.array([np.count_nonzero(own[sets[place[j]]]) for j in other.tolist()])
+                own[sets[place[i]]] = False
+                linked = other[100 * shared >= percent * (size[i] + size[other] - shared)]
+                for joined, j in zip(*np.unique(group[linked], return_index=True), strict=True):
+                    found.append((ids[i], ids[linked[j]]))
+                    group[rows[group[rows] == joined]] = group[i]
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"a": pa.array(np.minimum(a, b)), "b": pa.array(np.maximum(a, b))})
+    return links
+
+
+def _numbered_sets(raw: list[bytes]) -> tuple[list[np.ndarray], int]:
+    """The sets with their shingles numbered from 0, and how many different ones there are."""
+    shingles = np.frombuffer(b"".join(raw), np.uint64)
+    different, numbers = np.unique(shingles, return_inverse=True)
+    return np.split(numbers.astype(np.int32), np.cumsum([len(r) // 8 for r in raw])[:-1]), len(different)
 
 
 def _whole_sets(width: int) -> Callable:
@@ -184,6 +212,12 @@ def _linked(percent: int) -> Callable:
     return linked
 
 
+def _sets(ids: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """Full sets (id, shingles) of the documents named in the only column of ``ids``."""
+    ids = stored(ids.toDF("doc_id").distinct(), "compared")
+    return stored(texts.join(small_side(ids), "doc_id", "left_semi").mapInArrow(_whole_sets(width), "id long, shingles binary"), "sets")
+
+
 def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough.
 
@@ -191,8 +225,7 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int,
     members, so a centre with very many members is spread over tasks.
     """
     pairs = stored(pairs, "pairs")
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
-    sets = stored(texts.join(small_side(ids), "doc_id", "left_semi").mapInArrow(_whole_sets(width), "id long, shingles binary"), "sets")
+    sets = _sets(pairs.select("a").union(pairs.select("b")), texts, width)
     sizes = nodes.select(F.col("doc_id").alias("b"), "n_shingles")
     stars = pairs.join(sizes, "b").groupBy("a").agg(F.sum("n_shingles").alias("n"))
     block = F.pmod(F.xxhash64("b"), F.floor(F.col("n") / (TASK_SHINGLES // 4)) + 1)
@@ -231,8 +264,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     links = stored(_confirmed(pairs.select("a", "b", "x", "y").mapInArrow(_alike(percent), "a long, b long"),
                               nodes, texts, width, percent), "links")
 
-    rest = _between_groups(members, components(links), nodes, percent)
-    links = links.union(_confirmed(rest, nodes, texts, width, percent))
+    links = links.union(_between_groups(members, components(links), nodes, texts, width, percent))
     groups = components(links).select(F.col("node").alias("rep"), "root")
     named = copies.join(groups, "rep", "left").select(*key, F.coalesce("root", "rep").alias("component"))
     return (described.drop("signature").join(named, key, "left")
@@ -240,25 +272,29 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
-def _between_groups(members: DataFrame, groups: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of bucket members with similar signatures that are in different groups so far.
+def _between_groups(members: DataFrame, groups: DataFrame, nodes: DataFrame, texts: DataFrame,
+                    width: int, percent: int) -> DataFrame:
+    """Links between bucket members that are in different groups so far.
 
     Pairs with a bucket's centre have been decided.
     """
     placed = (members.where("id != centre and n > 2").join(groups.withColumnRenamed("node", "id"), "id", "left")
-              .select("bucket", "id", F.coalesce("root", "id").alias("grp")))
-    mixed = (placed.groupBy("bucket").agg(F.min("grp").alias("low"), F.max("grp").alias("high"), F.count("*").alias("n"))
-             .where("low < high").select("bucket", F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("blocks")))
+              .select("bucket", "id", F.coalesce("root", "id").alias("grp"))
+              .join(nodes.select(F.col("doc_id").alias("id"), "n_shingles"), "id"))
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    mixed = (placed.groupBy("bucket").agg(F.min("grp").alias("low"), F.max("grp").alias("high"), blocks.alias("blocks"))
+             .where("low < high").select("bucket", "blocks"))
     placed = stored(placed.join(mixed, "bucket"), "mixed")
-    total = placed.count()
+    total = placed.agg(F.sum(F.col("n_shingles") * F.col("blocks"))).first()[0] or 0
+    sets = _sets(placed.select("id"), texts, width)
     paired = (placed.withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .withColumn("part", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")))
               .withColumn("side", F.when(F.col("own") == F.col("other"), 3).when(F.col("own") < F.col("other"), 1).otherwise(2))
-              .join(nodes.select(F.col("doc_id").alias("id"), "n_shingles", "signature"), "id")
-              .select("part", "side", "id", "grp", "n_shingles", "signature"))
-    tasks = F.pmod("part", F.lit(total // (8 * BLOCK_SETS) + 1))
-    return paired.groupBy(tasks).applyInArrow(_mixed_pairs(percent), "a long, b long").distinct()
+              .join(nodes.select(F.col("doc_id").alias("id"), "signature"), "id").join(sets, "id")
+              .select("bucket", "part", "side", "id", "grp", "n_shingles", "signature", "shingles"))
+    tasks = F.pmod("part", F.lit(int(total) // TASK_SHINGLES + 1))
+    return paired.groupBy(tasks).applyInArrow(_joining_links(percent), "a long, b long").distinct()
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,6 +44,20 @@ def test_near_duplicates_against_all_pairs(table, monkeypatch, block):
     assert len(found) == len(texts) and set(found) == groups_by_all_pairs(texts, 5, 85)
 
 
+def test_a_large_family_just_below_the_threshold_stays_apart(table):
+    # Made-up copies that each keep 78 % or so of the base's shingles, among them two close pairs.
+    base, r = prose(8, 400).split(), random.Random(5)
+    texts = []
+    for _ in range(120):
+        copy = base.copy()
+        for at in r.sample(range(20), 10):
+            copy[at * 20 + 7] = "changed" + str(r.randrange(10**6))
+        texts.append(" ".join(copy))
+    texts += [texts[40] + " one more", texts[77] + " one more"]
+    found = [tuple(row) for row in minhash.near_duplicates(table(texts), percent=85).collect()]
+    assert set(found) == groups_by_all_pairs(texts, 5, 85) and sum(kept for *_, kept in found) > 100
+
+
 def test_chains_of_small_changes_are_one_group(table):
     # Each text differs from the next by a few words; the ends share nothing.
     words = prose(3, 1200).split()
