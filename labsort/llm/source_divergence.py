@@ -15,6 +15,7 @@ complete terms are counted exactly.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -32,10 +33,12 @@ LEVELS = (4, 8)
 BITMAP_CELLS = 1 << 26
 #: Bits in one row of Spark's bitmap functions.
 BITMAP_BITS = 32768
+#: Masks that keep the first bytes of eight in a row.
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 #: Characters that end a term: ASCII except letters.
 SEPARATORS = bytes(c for c in range(128) if not chr(c).isalpha())
-#: Distinct prefixes or terms that a task gathers before it passes them on.
-GATHERED = 1 << 20
+#: Prefixes and terms of texts that a task gathers before it passes on their counts.
+GATHERED_PREFIXES, GATHERED_TERMS = 1 << 22, 1 << 20
 #: Sources that one task compares with all others of their language.
 BLOCK_SOURCES = 64
 #: Term counts that one such task reads, and cells of its table of terms and sources.
@@ -44,17 +47,26 @@ TASK_COUNTS, TABLE_CELLS = 1 << 20, 1 << 21
 SHARE = 1_000_000_000
 
 
-def _prefixes(texts: w.Texts, found: w.Words, length: int, lang: np.ndarray) -> np.ndarray:
-    """Hash of each term's language and first bytes, A-Z as a-z; a shorter term is its own prefix."""
-    data = np.append(texts.data, np.zeros(length, np.uint8)).astype(np.uint64)
-    data[(data >= 65) & (data <= 90)] += np.uint64(32)
-    hashes = lang[found.text()]
+@dataclass
+class Terms:
+    """Terms in text order: byte range and index of the text."""
+
+    start: np.ndarray
+    end: np.ndarray
+    text: np.ndarray
+
+
+def _cells(texts: w.Texts, terms: Terms, length: int, lang: np.ndarray) -> np.ndarray:
+    """Bitmap cell of each term's language and first bytes, A-Z as a-z; a shorter term is its own prefix."""
+    data = np.append(texts.data, np.zeros(8, np.uint8))
+    data[(data >= 65) & (data <= 90)] += 32
+    eights = np.lib.stride_tricks.sliding_window_view(data, 8)
+    hashes = lang[terms.text]
     for at in range(0, length, 8):
-        packed = np.zeros(len(found.start), np.uint64)
-        for k in range(at, min(at + 8, length)):
-            packed = (packed << np.uint64(8)) | np.where(found.start + k < found.end, data[found.start + k], np.uint64(0))
-        hashes = w.mix(hashes + packed)
-    return hashes
+        inside = np.clip(terms.end - terms.start - at, 0, min(8, length - at))
+        packed = eights[np.minimum(terms.start + at, terms.end)].view("<u8")[:, 0]
+        hashes = w.mix(hashes + (packed & FIRST_BYTES[inside]))
+    return hashes % np.uint64(BITMAP_CELLS)
 
 
 class Frequent:
@@ -64,40 +76,38 @@ class Frequent:
         self.length = length
         self.bits = bits
 
-    def terms(self, texts: w.Texts, found: w.Words, lang: np.ndarray) -> w.Words:
+    def among(self, texts: w.Texts, terms: Terms, lang: np.ndarray) -> Terms:
         """The terms that begin with such a prefix."""
-        cell = (_prefixes(texts, found, self.length, lang) % np.uint64(BITMAP_CELLS)).astype(np.int64)
+        cell = _cells(texts, terms, self.length, lang).astype(np.int64)
         keep = (self.bits.value[cell >> 3] >> (cell & 7) & 1).astype(bool)
-        return w.Words(found.hash[keep], found.start[keep], found.end[keep], w.running(keep)[found.first])
+        return Terms(terms.start[keep], terms.end[keep], terms.text[keep])
 
 
-def _candidates(batch: pa.RecordBatch, frequent: Frequent | None) -> Iterator[tuple[w.Texts, w.Words, np.ndarray]]:
+def _candidates(batch: pa.RecordBatch, frequent: Frequent | None) -> Iterator[tuple[w.Texts, Terms, np.ndarray]]:
     """Terms of the texts whose prefix is frequent, and a hash of each text's language."""
     lang = pd.util.hash_array(batch.column(1).to_numpy(zero_copy_only=False).astype(object))
     for texts in w.chunks(batch.column(0)):
-        found = w.split(texts, SEPARATORS, fold_case=True)
+        start, end = w.edges(texts, SEPARATORS)
+        found = Terms(start, end, np.searchsorted(texts.offsets, start, side="right") - 1)
         mine = lang[texts.first : texts.first + len(texts)]
-        yield texts, frequent.terms(texts, found, mine) if frequent else found, mine
+        yield texts, frequent.among(texts, found, mine) if frequent else found, mine
 
 
 def _count_prefixes(length: int, frequent: Frequent | None) -> Callable:
-    """Documents that hold each prefix."""
+    """Documents that hold a prefix of each bitmap cell."""
     def summed(kept: list[np.ndarray]) -> pa.RecordBatch:
-        prefix, at = np.unique(np.concatenate([k[0] for k in kept]), return_inverse=True)
-        n = np.zeros(len(prefix), np.int64)
-        np.add.at(n, at, np.concatenate([k[1] for k in kept]))
-        return pa.RecordBatch.from_arrays([pa.array(prefix.view(np.int64)), pa.array(n)], ["prefix", "n"])
+        cell, n = np.unique(np.concatenate(kept), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(cell.astype(np.int64)), pa.array(n)], ["cell", "n"])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = []
         for batch in batches:
             for texts, found, lang in _candidates(batch, frequent):
-                prefix, owner = _prefixes(texts, found, length, lang), found.text()
-                order = np.lexsort((prefix, owner))
-                prefix, owner = prefix[order], owner[order]
-                new = np.append(True, (prefix[1:] != prefix[:-1]) | (owner[1:] != owner[:-1]))[: len(prefix)]
-                kept.append(np.unique(prefix[new], return_counts=True))
-                if sum(len(k[0]) for k in kept) > GATHERED:
+                cells = np.uint64(BITMAP_CELLS)
+                of_text = np.sort(found.text.astype(np.uint64) * cells + _cells(texts, found, length, lang))
+                new = np.append(True, of_text[1:] != of_text[:-1])[: len(of_text)]
+                kept.append((of_text[new] % cells).astype(np.uint32))
+                if sum(map(len, kept)) > GATHERED_PREFIXES:
                     yield summed(kept)
                     kept = []
         if kept:
@@ -107,9 +117,9 @@ def _count_prefixes(length: int, frequent: Frequent | None) -> Callable:
 
 def _refined(texts: DataFrame, length: int, frequent: Frequent | None, least: int) -> Frequent:
     """The next level: frequent prefixes of ``length`` bytes below those found before."""
-    cell = (F.pmod("prefix", F.lit(BITMAP_CELLS)) + 1).alias("cell")
-    rows = (texts.select("text", "lang").mapInArrow(_count_prefixes(length, frequent), "prefix long, n long")
-            .groupBy("prefix").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select(cell)
+    cell = (F.col("cell") + 1).alias("cell")
+    rows = (texts.select("text", "lang").mapInArrow(_count_prefixes(length, frequent), "cell long, n long")
+            .groupBy("cell").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select(cell)
             .groupBy(F.bitmap_bucket_number("cell").alias("bucket"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits")))
     table = np.zeros((BITMAP_CELLS // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
@@ -134,14 +144,15 @@ def _count_terms(frequent: Frequent | None) -> Callable:
         tables = []
         for batch in batches:
             for texts, found, _ in _candidates(batch, frequent):
-                hashes, first, term = np.unique(found.hash, return_index=True, return_inverse=True)
-                pairs, n = np.unique(found.text() * max(len(hashes), 1) + term, return_counts=True)
+                hashes = w.hashes(texts, found.start, found.end, fold_case=True)
+                hashes, first, term = np.unique(hashes, return_index=True, return_inverse=True)
+                pairs, n = np.unique(found.text * max(len(hashes), 1) + term, return_counts=True)
                 owner, term = np.divmod(pairs, max(len(hashes), 1))
                 of_text = pa.array(owner + texts.first)
                 tables.append(pa.table({
                     "lang": batch.column(1).take(of_text), "source": batch.column(2).take(of_text),
                     "term": _strings(texts, found.start[first], found.end[first]).take(pa.array(term)), "n": pa.array(n)}))
-                if sum(map(len, tables)) > GATHERED:
+                if sum(map(len, tables)) > GATHERED_TERMS:
                     yield from grouped(tables)
                     tables = []
         if tables:

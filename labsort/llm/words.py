@@ -95,25 +95,36 @@ def byte_set(members: bytes) -> np.ndarray:
     return table
 
 
-def split(texts: Texts, separators: bytes = WHITESPACE, fold_case: bool = False) -> Words:
-    """Find and hash the words; ``fold_case`` treats A-Z as a-z."""
-    data, offsets = texts.data, texts.offsets
-    inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~byte_set(separators)[data]
-    edge = np.zeros(len(data) + 1, bool)
-    edge[offsets] = True
+def edges(texts: Texts, separators: bytes = WHITESPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of the texts start and end, in text order."""
+    inside = np.zeros(len(texts.data) + 2, bool)
+    inside[1:-1] = ~byte_set(separators)[texts.data]
+    edge = np.zeros(len(texts.data) + 1, bool)
+    edge[texts.offsets] = True
     start = np.flatnonzero(inside[1:-1] & (~inside[:-2] | edge[:-1]))
     end = np.flatnonzero(inside[1:-1] & (~inside[2:] | edge[1:])) + 1
+    return start, end
+
+
+def hashes(texts: Texts, start: np.ndarray, end: np.ndarray, fold_case: bool = False) -> np.ndarray:
+    """Hash of each word; ``fold_case`` treats A-Z as a-z."""
+    data = texts.data
     codes = _BYTE_CODES.copy()
     if fold_case:
         codes[65:91] = codes[97:123]
-    hashes = np.empty(len(start), np.uint64)
+    out = np.empty(len(start), np.uint64)
     at = 0
     while at < len(start):
         to = max(at + 1, int(np.searchsorted(end, start[at] + CHUNK_BYTES)))
-        hashes[at:to] = _hash_runs(codes[data[start[at] : end[to - 1]]], start[at:to] - start[at], end[at:to] - start[at])
+        out[at:to] = _hash_runs(codes[data[start[at] : end[to - 1]]], start[at:to] - start[at], end[at:to] - start[at])
         at = to
-    return Words(hashes, start, end, np.searchsorted(start, offsets))
+    return out
+
+
+def split(texts: Texts, separators: bytes = WHITESPACE, fold_case: bool = False) -> Words:
+    """Find and hash the words; ``fold_case`` treats A-Z as a-z."""
+    start, end = edges(texts, separators)
+    return Words(hashes(texts, start, end, fold_case), start, end, np.searchsorted(start, texts.offsets))
 
 
 def _hash_runs(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
