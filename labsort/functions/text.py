@@ -94,8 +94,10 @@ def iso_local_text_sql(ts: str) -> str:
 def bare_comma_cells_sql(line: str) -> str:
     """Cells of a CSV line split on every comma, quotes meaning nothing.
 
-    Trailing commas are removed first, each cell is trimmed of characters at
-    or below U+0020, and an empty line gives one empty cell.
+    Trailing commas are removed first and each cell is trimmed of characters
+    at or below U+0020.  A line of commas only has no cells, an empty line one
+    empty cell.
     """
     stripped = f"regexp_replace({line}, {raw(',+\\z')}, '')"
-    return f"transform(split({stripped}, ',', -1), c -> {java_trim_sql('c')})"
+    cells = f"transform(split({stripped}, ',', -1), c -> {java_trim_sql('c')})"
+    return f"IF({line} != '' AND {stripped} = '', CAST(array() AS ARRAY<STRING>), {cells})"

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labsort.operators import delivery, manifest, outcomes, readiness, retire, routing, tasklog, tracking
-from labsort.plans import outputs
+from labsort.plans import outputs, stages
 from labsort.session import shared, work_folder
 from labsort.sinks import tables as table_sinks
 from labsort.sinks import writers
@@ -290,16 +290,16 @@ def ingest_manifests(spark: SparkSession, tables_dir: str, store_dir: str | None
     """Manifest rows of every workbook at the result root, orphans included.
 
     Also stores, below ``store_dir`` (default: a new work folder), the
-    manifest table and its quarantine, each replacing only the batches
-    loaded now, and the table of original header rows.
+    manifest table, its quarantine and the table of original header rows.
+    Each replaces only the batches that have a workbook now; a workbook that
+    gives no rows any more clears its batch.
     """
     p = pipeline(spark, tables_dir)
     rows = manifest.parse_rows(p.all_rows)
     store = store_dir or work_folder(spark, "manifests")
-    table_sinks.replace_partitions(rows, os.path.join(store, "manifest"), "batch")
-    table_sinks.replace_partitions(manifest.reject_rows(p.all_rows), os.path.join(store, "quarantine"), "batch")
-    table_sinks.replace_partitions(manifest.manifest_headers(p.values, p.workbooks),
-                                   os.path.join(store, "headers"), "batch")
+    for name, table in (("manifest", rows), ("quarantine", manifest.reject_rows(p.all_rows)),
+                        ("headers", manifest.manifest_headers(p.values, p.workbooks))):
+        table_sinks.replace_partitions(table, os.path.join(store, name), "batch", touched=p.workbooks)
     return rows
 
 
@@ -496,12 +496,13 @@ def retire_batches(spark: SparkSession, tables_dir: str, mode: str = "archive",
     """Inbox and archive listing after retiring every attempted batch.
 
     The new listing is also written below ``listing_dir`` (default: a new
-    work folder), one partition per batch, replacing only touched batches.
+    work folder), one partition per batch.  A listing stored there before
+    keeps the files of all batches that were not retired now.
     """
     p = pipeline(spark, tables_dir)
     listing = shared(retire.retire_batches(p.t.inventory, p.outcomes, mode, p.t.layout))
-    table_sinks.replace_partitions(listing.withColumn("batch", F.expr("substring_index(path, '/', 1)")),
-                                   listing_dir or work_folder(spark, "listing"), "batch")
+    stages.store_listing(listing, retire.attempted_batches(p.t.inventory, p.outcomes, p.t.layout),
+                         listing_dir or work_folder(spark, "listing"))
     return listing
 
 

@@ -9,8 +9,9 @@ broken AS (
 ),
 lines AS (
   SELECT m.batch, m.order_key, m.kind, m.seq, l.line_no,
-    list_transform(string_split(regexp_replace(l.line, ',+$', ''), ','),
-                   lambda c: regexp_replace(c, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS cells
+    CASE WHEN regexp_full_match(l.line, ',+') THEN CAST([] AS VARCHAR[]) ELSE
+      list_transform(string_split(regexp_replace(l.line, ',+$', ''), ','),
+                     lambda c: regexp_replace(c, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) END AS cells
   FROM members m JOIN scan_lines l ON l.root = '/srv/seqdata/result' AND l.path = m.path AND l.error IS NULL
   WHERE (m.batch, m.order_key, m.kind) NOT IN (SELECT (batch, order_key, kind) FROM broken)
 ),

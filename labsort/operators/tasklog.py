@@ -142,6 +142,12 @@ def task_history(events: DataFrame) -> DataFrame:
         "__failed.error_message AS error_message", "events")
 
 
+def running_batches(history: DataFrame) -> DataFrame:
+    """Batches whose latest task (by start time, ties by task id) has not ended."""
+    return (history.groupBy("batch").agg(F.expr("max(struct(start_time, task_id, status)).status AS status"))
+            .filter("status = 'RUNNING'").select("batch"))
+
+
 def recent_tasks(history: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` tasks with the latest start time (null last), ties by task id."""
     top = history.orderBy(F.col("start_time").desc_nulls_last(), F.col("task_id").asc()).limit(n)

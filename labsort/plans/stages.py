@@ -5,9 +5,12 @@ are due, write every output file through the distributed writers, and record
 the outcome in tables.  One failing sample or batch never stops the others:
 errors are rows.  Side tables are Parquet folders on shared storage:
 
-* ledger   -- task log events, appended (``record_tasks`` rows + ``run_id``)
-* history  -- one outcome row per split task, appended
+* ledger   -- task log events (``record_tasks`` rows) per ``run_id`` and step
+* history  -- one outcome row per split task, per ``run_id``
 * listing  -- the inbox/archive listing after retirement, one partition per batch
+* journal  -- batches that a delivery run was about to publish, per ``run_id``
+
+A run that is repeated under its id replaces what it recorded before.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import shutil
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -26,27 +30,40 @@ from labsort.operators import delivery, manifest, outcomes, readiness, retire, r
 from labsort.operators.manifest import PLATES_FOLDER_SUFFIX, RESULT_MARKER_SUFFIX
 from labsort.plans import outputs
 from labsort.session import io_width, released, shared
-from labsort.sinks import writers
+from labsort.sinks import tables, writers
 from labsort.sources.tables import DEFAULT_LAYOUT, Layout
+from labsort.streaming import state
 
 
-def _append(df: DataFrame, folder: str | None) -> None:
+def _record(df: DataFrame, folder: str | None, run_id: str, step: str) -> None:
     if folder:
-        df.write.mode("append").parquet(folder)
+        tables.replace_run(df, folder, run_id, step)
 
 
 # ---- stage 1 ----------------------------------------------------------------------
 
+def latest_readiness(polls: DataFrame, interval_seconds: float = readiness.DEFAULT_INTERVAL_SECONDS) -> DataFrame:
+    """Whether each polled batch was ready at its latest poll."""
+    return (readiness.batch_readiness(readiness.directory_sizes(polls), interval_seconds)
+            .groupBy("batch").agg(F.expr("max(struct(observed_at, ready)).ready AS ready")))
+
+
 def ready_batches(entries: DataFrame, polls: DataFrame,
                   interval_seconds: float = readiness.DEFAULT_INTERVAL_SECONDS) -> DataFrame:
     """Batches with samples whose latest poll is ready, or that were never polled."""
     with_samples = routing.sample_folders(entries).select("batch").distinct()
-    states = (readiness.batch_readiness(readiness.directory_sizes(polls), interval_seconds)
-              .groupBy("batch").agg(F.expr("max(struct(observed_at, ready)).ready AS ready")))
-    return (with_samples.join(states, "batch", "left")
+    return (with_samples.join(latest_readiness(polls, interval_seconds), "batch", "left")
             .filter("ready IS NULL OR ready").select("batch"))
 
 
+def store_listing(listing: DataFrame, attempted: DataFrame, folder: str) -> None:
+    """Store the listing after retirement: whole at first, later only the batches that left the inbox."""
+    rows = shared(listing.withColumn("batch", F.expr("substring_index(path, '/', 1)")))
+    if state.exists(folder):
+        rows = rows.join(attempted, "batch", "left_semi")
+    tables.replace_partitions(rows, folder, "batch", touched=attempted)
+
+
 def split_batches(spark: SparkSession, inventory: DataFrame, polls: DataFrame, result_dir: str,
                   run_id: str, mount: str = "", ledger_dir: str | None = None,
                   history_dir: str | None = None, listing_dir: str | None = None,
@@ -55,8 +72,9 @@ def split_batches(spark: SparkSession, inventory: DataFrame, polls: DataFrame, r
     """Split every settled inbox batch; one row per sample of a split batch.
 
     The START event of every batch is recorded before any file is copied.
-    Task ids derive from ``run_id`` and the batch, so a replayed run reuses
-    them and its events can be deduplicated.
+    A batch whose own folder cannot be created has failed as a whole.  Task
+    ids derive from ``run_id`` and the batch, and a run repeated under its id
+    replaces the events and outcomes it recorded before.
     """
     started = started_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     inbox_only = inventory.filter(F.col("root") == layout.inbox)
@@ -73,26 +91,26 @@ def split_batches(spark: SparkSession, inventory: DataFrame, polls: DataFrame, r
                                  f"CAST({quoted(started.isoformat(sep=' '))} AS TIMESTAMP_NTZ) AS started_at"))
     start_events = tasklog.start_events(runs.selectExpr(
         "task_id", "batch", "CAST(0 AS BIGINT) AS size_bytes", "started_at AS start_time"))
-    _append(start_events.withColumn("run_id", F.lit(run_id)), ledger_dir)
+    _record(start_events, ledger_dir, run_id, "start")
 
     plan = outputs.tree_plan(samples, routed, due.withColumn("source_root", F.lit(layout.inbox)))
-    receipts = writers.write_tree(plan, result_dir, mount)
-    copy_errors = (receipts.filter("error IS NOT NULL AND bytes IS NULL")
+    receipts = writers.write_tree(outputs.batch_folders(due).unionByName(plan), result_dir, mount)
+    batch_errors = (receipts.filter("error IS NOT NULL AND target_path = batch")
+                    .selectExpr("batch", "error AS error_message"))
+    copy_errors = (receipts.filter("error IS NOT NULL AND bytes IS NULL AND target_path != batch")
                    .selectExpr("batch", "get(split(target_path, '/'), 1) AS sample", "error")
                    .groupBy("batch", "sample").agg(F.min("error").alias("error")))
     classified = shared(outcomes.classify_samples(entries, routed, copy_errors))
     ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    attempts = runs.selectExpr("task_id", "batch", "started_at",
-                               f"CAST({quoted(ended.isoformat(sep=' '))} AS TIMESTAMP_NTZ) AS ended_at",
-                               "CAST(NULL AS STRING) AS error_message")
+    attempts = runs.join(batch_errors, "batch", "left").selectExpr(
+        "task_id", "batch", "started_at", f"CAST({quoted(ended.isoformat(sep=' '))} AS TIMESTAMP_NTZ) AS ended_at",
+        "error_message")
     batch_results = shared(outcomes.batch_outcomes(classified, attempts, layout))
-    _append(tasklog.record_tasks(batch_results).filter("seq = 2").withColumn("run_id", F.lit(run_id)), ledger_dir)
-    _append(batch_results.withColumn("run_id", F.lit(run_id)), history_dir)
+    _record(tasklog.record_tasks(batch_results).filter("seq = 2"), ledger_dir, run_id, "end")
+    _record(batch_results, history_dir, run_id, "end")
     if listing_dir:
-        listing = retire.retire_batches(inventory, batch_results, mode, layout)
-        (listing.withColumn("batch", F.expr("substring_index(path, '/', 1)"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(listing_dir))
+        store_listing(retire.retire_batches(inventory, batch_results, mode, layout),
+                      retire.attempted_batches(inventory, batch_results, layout), listing_dir)
     counts = outcomes.sample_category_counts(classified, routed)
     return (counts.join(classified.select("batch", "sample", "classification", "error"), ["batch", "sample"])
             .select("batch", "sample", "classification", "bam", "var", "sequence", "qc", "error"))
@@ -117,29 +135,68 @@ def _plate_tree_plan(layout_rows: DataFrame, tree: DataFrame, result_root: str)
 
 def publish_deliveries(spark: SparkSession, inventory: DataFrame, sheet_cells: DataFrame,
                        file_contents: DataFrame, result_dir: str, staging_dir: str, mount: str = "",
-                       layout: Layout = DEFAULT_LAYOUT, only_batches: DataFrame | None = None) -> DataFrame:
+                       layout: Layout = DEFAULT_LAYOUT, run_id: str | None = None, journal_dir: str | None = None,
+                       busy: DataFrame | None = None, done: DataFrame | None = None) -> DataFrame:
     """Deliver every pending batch, all or nothing per batch.
 
-    Everything is written below ``staging_dir`` first; a batch whose rows,
-    merges and writes are all clean is then moved into ``result_dir`` as a
-    whole (its ``<batch>-result`` folder appears at once).  Failed batches'
-    staged output is removed; they stay pending.  The returned statuses are
-    materialized, so the caches of the intermediate steps are dropped.
+    Everything is written to a new folder below ``staging_dir`` first, which
+    must be on the file system of ``result_dir``.  A batch whose rows, merges
+    and writes are all clean is then moved into ``result_dir`` as a whole (its
+    ``<batch>-result`` folder appears at once).  Failed batches' staged output
+    is removed; they stay pending.
+
+    With ``journal_dir`` the run notes which batches it is about to move.  If
+    it stops halfway and is repeated under its ``run_id``, the batches it had
+    moved count as delivered and the others are staged afresh.
+
+    ``busy`` names batches that must wait, which get the status 'waiting', and
+    ``done`` batches to leave alone although the inventory shows no delivery.
+    The returned statuses are materialized, so the caches of the intermediate
+    steps are dropped.
     """
     with released():
-        return _deliver(spark, inventory, sheet_cells, file_contents, result_dir, staging_dir, mount,
-                        layout, only_batches)
+        pending = manifest.pending_batches(tree := manifest.result_tree(inventory, layout))
+        if done is not None:
+            pending = pending.join(done, "batch", "left_anti")
+        pending = shared(pending)
+        moved = _moved_before(pending, result_dir, run_id, journal_dir)
+        waiting = pending.join(busy, "batch", "left_semi") if busy is not None else pending.limit(0)
+        waiting = shared(waiting.join(moved, "batch", "left_anti").select("batch"))
+        pending = pending.join(moved.union(waiting), "batch", "left_anti")
+        staging = os.path.join(os.path.abspath(staging_dir), uuid.uuid4().hex)
+        verdict = _staged(spark, tree, shared(pending), sheet_cells, file_contents, staging, mount, layout)
+        if journal_dir:
+            about_to = verdict.filter("status = 'delivered'").select("batch").union(moved)
+            tables.replace_run(about_to, journal_dir, run_id, "publish")
+        return (_publish(verdict, staging, result_dir)
+                .unionByName(moved.selectExpr("batch", "'delivered' AS status", "CAST(NULL AS STRING) AS error"))
+                .unionByName(waiting.selectExpr("batch", "'waiting' AS status", "CAST(NULL AS STRING) AS error")))
 
 
-def _deliver(spark: SparkSession, inventory: DataFrame, sheet_cells: DataFrame, file_contents: DataFrame,
-             result_dir: str, staging_dir: str, mount: str, layout: Layout,
-             only_batches: DataFrame | None) -> DataFrame:
+def _moved_before(pending: DataFrame, result_dir: str, run_id: str | None, journal_dir: str | None) -> DataFrame:
+    """Pending batches that an earlier try of this run had moved into place."""
+    if not journal_dir:
+        return pending.select("batch").limit(0)
+    if run_id is None:
+        raise ValueError("a journal needs the run's id")
+    target_root = os.path.abspath(result_dir)
+
+    def in_place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            yield pdf[[os.path.isdir(os.path.join(target_root, f"{b}{RESULT_MARKER_SUFFIX}")) for b in pdf["batch"]]]
+
+    noted = (state.read_or_empty(pending.sparkSession, journal_dir, "batch STRING, run_id STRING, step STRING")
+             .filter(F.col("run_id") == run_id).select("batch"))
+    return shared(pending.select("batch").join(noted, "batch", "left_semi").mapInPandas(in_place, "batch STRING"))
+
+
+def _staged(spark: SparkSession, tree: DataFrame, pending: DataFrame, sheet_cells: DataFrame,
+            file_contents: DataFrame, staging_dir: str, mount: str, layout: Layout) -> DataFrame:
+    """Write the output of pending batches below ``staging_dir``; batch, status and error of each.
+
+    Batches that cannot be delivered whatever is written get no output.
+    """
     tz = spark.conf.get("spark.sql.session.timeZone")
-    tree = manifest.result_tree(inventory, layout)
-    pending = manifest.pending_batches(tree)
-    if only_batches is not None:
-        pending = pending.join(only_batches, "batch", "left_semi")
-    pending = shared(pending)
     values = manifest.normalize_cells(sheet_cells, tz)
     rows = manifest.workbook_rows(values, pending.select("batch", "workbook"))
     parsed = shared(manifest.parse_rows(rows))
@@ -147,22 +204,26 @@ def _deliver(spark: SparkSession, inventory: DataFrame, sheet_cells: DataFrame,
     matched = shared(manifest.match_samples(parsed, manifest.result_samples(tree)))
     health = delivery.sample_health(tree)
     order_rows = shared(delivery.deliverable_rows(parsed, matched, health))
-    summary = shared(delivery.order_summary(order_rows))
     contents = file_contents.filter(F.col("root") == layout.result)
-    lengths = delivery.fasta_lengths(tree, matched, contents)
     entries = shared(delivery.bundle_entries(order_rows, delivery.category_members(tree)))
-    variants = delivery.merge_variants(entries, contents)
     conflicts = delivery.bundle_name_conflicts(entries)
     broken = delivery.broken_variant_groups(entries, contents)
+    problems = shared(
+        conflicts.selectExpr("batch", "concat('duplicate member name ', entry_name) AS problem")
+        .unionByName(broken.selectExpr("batch", "concat('unreadable variant file in order ', order_key) AS problem"))
+        .groupBy("batch").agg(F.min("problem").alias("problem")))
 
-    has_rows = parsed.select("batch").distinct().withColumn("__rows", F.lit(True))
-    problems = (conflicts.selectExpr("batch", "concat('duplicate member name ', entry_name) AS problem")
-                .unionByName(broken.selectExpr("batch", "concat('unreadable variant file in order ', order_key) "
-                                                        "AS problem")))
+    has_rows = parsed.select("batch").distinct()
+    sound = shared(pending.join(has_rows, "batch", "left_semi").join(problems, "batch", "left_anti"))
 
-    plate_rows = manifest.plate_layout(parsed, matched)
-    tree_plan = _plate_tree_plan(plate_rows, tree, layout.result)
-    copies = pending.join(has_rows.select("batch"), "batch", "left_semi").selectExpr(
+    def of_sound(df: DataFrame) -> DataFrame:
+        return df.join(sound.select("batch"), "batch", "left_semi")
+
+    parsed, order_rows, entries = of_sound(parsed), of_sound(order_rows), of_sound(entries)
+    summary = shared(delivery.order_summary(order_rows))
+    lengths = delivery.fasta_lengths(tree, of_sound(matched), contents)
+    tree_plan = _plate_tree_plan(manifest.plate_layout(parsed, matched), tree, layout.result)
+    copies = sound.selectExpr(
         "batch", f"concat(batch, '{RESULT_MARKER_SUFFIX}/', workbook) AS target_path", "false AS is_dir",
         f"concat({quoted(layout.result + '/')}, workbook) AS source", "CAST(NULL AS TIMESTAMP) AS mtime")
     file_receipts = writers.write_tree(tree_plan.unionByName(copies), staging_dir, mount)
@@ -170,18 +231,16 @@ def _deliver(spark: SparkSession, inventory: DataFrame, sheet_cells: DataFrame,
         outputs.sheet_rows(manifest.plate_sheets(parsed, headers),
                            delivery.detail_report(order_rows, summary, lengths), summary), staging_dir)
     bundle_receipts = writers.write_bundles(
-        outputs.bundle_plan(summary, entries, variants, conflicts, layout), staging_dir, mount)
+        outputs.bundle_plan(summary, entries, delivery.merge_variants(entries, contents), of_sound(conflicts), layout),
+        staging_dir, mount)
     write_errors = (file_receipts.select("batch", "error").unionByName(sheet_receipts.select("batch", "error"))
                     .unionByName(bundle_receipts.select("batch", "error")).filter("error IS NOT NULL")
-                    .selectExpr("batch", "error AS problem"))
-    first_problem = (problems.unionByName(write_errors).groupBy("batch")
-                     .agg(F.min("problem").alias("problem")))
-    verdict = shared(pending.join(has_rows, "batch", "left").join(first_problem, "batch", "left").selectExpr(
+                    .groupBy("batch").agg(F.min("error").alias("problem")))
+    return shared(pending.join(has_rows.withColumn("__rows", F.lit(True)), "batch", "left")
+                  .join(problems.unionByName(write_errors), "batch", "left").selectExpr(
         "batch", """CASE WHEN __rows IS NULL THEN 'skipped' WHEN problem IS NOT NULL THEN 'failed'
                          ELSE 'delivered' END AS status""",
         "IF(__rows IS NULL, NULL, problem) AS error"))
-    moved = _publish(verdict, staging_dir, result_dir)
-    return moved
 
 
 def _publish(verdict: DataFrame, staging_dir: str, result_dir: str) -> DataFrame:
