@@ -20,6 +20,7 @@ import os
 import shutil
 import uuid
 from collections.abc import Iterator
+from contextlib import suppress
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -265,6 +266,8 @@ def _publish(verdict: DataFrame, staging_dir: str, result_dir: str) -> DataFrame
             except OSError as exc:
                 status, error = "failed", f"{type(exc).__name__}: {exc}"
             out.append((r["batch"], status, error))
+        with suppress(OSError):  # other tasks may still have batches there
+            os.rmdir(staging)
         yield pd.DataFrame(out, columns=["batch", "status", "error"])
 
     by_batch = verdict.repartition(io_width(verdict.sparkSession), "batch")
