@@ -9,7 +9,7 @@ deliverable samples plus merged variant tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labsort.functions.ordering import number_within
@@ -161,33 +161,39 @@ def broken_variant_groups(entries: DataFrame, contents: DataFrame) -> DataFrame:
             .filter("__broken").select(*group))
 
 
+def variant_tables(entries: DataFrame, contents: DataFrame) -> DataFrame:
+    """Every variant file that some order delivers, split into lines and cells once."""
+    paths = entries.filter("kind IN ('filtered', 'raw')").select("path").distinct()
+    texts = decoded(contents.select("path", "content").join(paths, "path", "left_semi"))
+    return texts.selectExpr(
+        "path", "__valid", f"IF(__valid, transform({LINES_SQL}, l -> {bare_comma_cells_sql('l')}), NULL) AS __lines")
+
+
 def merge_variants(entries: DataFrame, contents: DataFrame) -> DataFrame:
     """Merged variant table rows per ``(batch, order_key, kind)``.
 
     The header is line 1 of the first file (by bundle order) with any line;
     every file then contributes its lines 2 and later, cells cut to the
     header's width.  A group with a missing or undecodable file gives no rows.
+
+    Orders refer to the split files by path.  Rows are numbered by a running
+    sum over the files of an order, so its lines are never sorted.
     """
     group = ["batch", "order_key", "kind"]
-    files = entries.filter("kind IN ('filtered', 'raw')").select(*group, "seq", "path")
-    paths = files.select("path").distinct()
-    texts = decoded(contents.select("path", "content").join(paths, "path", "left_semi"))
-    with_text = reused(files.join(texts.select("path", "__text", "__valid"), "path", "left"))
-    broken = (with_text.groupBy(*group)
-              .agg(F.expr("bool_or(__valid IS NULL OR NOT __valid) AS __broken")).filter("__broken"))
-    lines = reused(with_text.join(broken.select(*group), group, "left_anti")
-                   .select(*group, "seq", F.expr(f"posexplode({LINES_SQL}) AS (__pos, line)"))
-                   .withColumn("line_no", F.expr("__pos + 1")))
-    header = reused(lines.filter("line_no = 1").groupBy(*group)
-                    .agg(F.expr("min(struct(seq, line)).line AS __header"))
-                    .withColumn("__cells", F.expr(bare_comma_cells_sql("__header")))
-                    .selectExpr(*group, "__cells", "size(__cells) AS __width"))
-    body = (lines.filter("line_no >= 2").join(header.select(*group, "__width"), group, "inner")
-            .withColumn("__blk", F.expr("line_no div 4096")))
-    # Blocks of 4096 lines keep one very long file from being numbered in a single window.
-    body = number_within(body, group, ["seq", "__blk"], ["seq", "line_no"], "row_no").drop("__blk")
-    body = body.selectExpr(*group, "row_no", f"slice({bare_comma_cells_sql('line')}, 1, __width) AS cells")
-    head = header.selectExpr(*group, "CAST(0 AS BIGINT) AS row_no", "__cells AS cells")
+    split = reused(variant_tables(entries, contents))
+    files = (entries.filter("kind IN ('filtered', 'raw')").select(*group, "seq", "path")
+             .join(split.selectExpr("path", "__valid", "size(__lines) AS __n"), "path", "left"))
+    whole = files.groupBy(*group).agg(
+        F.expr("bool_and(coalesce(__valid, false)) AS __whole"),
+        F.expr("min(IF(__n > 0, struct(seq, path), NULL)).path AS path")).filter("__whole AND path IS NOT NULL")
+    header = whole.join(split, "path").selectExpr(*group, "__lines[0] AS __header")
+    earlier = Window.partitionBy(*group).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    placed = files.withColumn("__before", F.coalesce(F.sum(F.expr("greatest(__n - 1, 0)")).over(earlier), F.lit(0)))
+    body = (placed.join(header, group).join(split.select("path", "__lines"), "path")
+            .select(*group, "__before", "__header", F.expr("posexplode(slice(__lines, 2, greatest(__n - 1, 0))) AS (__pos, __cells)"))
+            .selectExpr(*group, "CAST(__before + __pos + 1 AS BIGINT) AS row_no",
+                        "slice(__cells, 1, size(__header)) AS cells"))
+    head = header.selectExpr(*group, "CAST(0 AS BIGINT) AS row_no", "__header AS cells")
     name = "CASE kind " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in MERGED_TABLE_NAMES.items()) + " END"
     return (body.unionByName(head)
             .selectExpr("batch", "order_key", "kind", f"{name} AS entry_name", "row_no", "cells"))

@@ -53,6 +53,19 @@ def test_merge_variants(spark):
     assert rows == [(0, ["a", "b"]), (1, ["1", "2"]), (2, ['"p', 'q"']), (3, ["4"])]
 
 
+def test_orders_share_a_variant_file_and_commas_alone_are_no_cells(spark):
+    entries = spark.createDataFrame(
+        [("B", order, seq, "Var/x_raw.csv", "raw", "S", 1, path, 0, False)
+         for order, seq, path in (("O", 1, "p1"), ("O", 2, "p2"), ("P", 1, "p2"), ("Q", 1, "p2"), ("Q", 2, "gone"), ("R", 1, "p3"))],
+        "batch STRING, order_key STRING, seq BIGINT, entry_name STRING, kind STRING, sample STRING, row_no INT, "
+        "path STRING, size BIGINT, duplicate BOOLEAN")
+    contents = spark.createDataFrame([(RESULT, "p1", b"a,b,c\n,,\n\n"), (RESULT, "p2", b"x, y \n1,2,3\n ,\n"), (RESULT, "p3", b",,\n1,2\n")],
+                                     "root STRING, path STRING, content BINARY")
+    got = sorted((r.order_key, r.row_no, r.cells) for r in delivery.merge_variants(entries, contents).collect())
+    assert got == [("O", 0, ["a", "b", "c"]), ("O", 1, []), ("O", 2, [""]), ("O", 3, ["1", "2", "3"]), ("O", 4, [""]),
+                   ("P", 0, ["x", "y"]), ("P", 1, ["1", "2"]), ("P", 2, [""]), ("R", 0, []), ("R", 1, [])]
+
+
 def test_merge_variants_numbers_long_files_without_gaps(spark):
     # Files longer than one numbering block (4096 lines), in bundle order p2 then p1.
     long_a = "h1,h2\n" + "".join(f"a{i},{i}\n" for i in range(9000))
