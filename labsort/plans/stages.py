@@ -21,6 +21,7 @@ import shutil
 import uuid
 from collections.abc import Iterator
 from contextlib import suppress
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -65,11 +66,26 @@ def store_listing(listing: DataFrame, attempted: DataFrame, folder: str) -> None
     tables.replace_partitions(rows, folder, "batch", touched=attempted)
 
 
+@dataclass
+class Split:
+    """What a split did: a row per sample, an outcome per batch, and the entries written to the result tree."""
+
+    samples: DataFrame
+    outcomes: DataFrame
+    written: DataFrame
+
+
 def split_batches(spark: SparkSession, inventory: DataFrame, polls: DataFrame, result_dir: str,
-                  run_id: str, mount: str = "", ledger_dir: str | None = None,
-                  history_dir: str | None = None, listing_dir: str | None = None,
-                  mode: str = "archive", layout: Layout = DEFAULT_LAYOUT,
-                  started_at: dt.datetime | None = None) -> DataFrame:
+                  run_id: str, **options) -> DataFrame:
+    """The samples of ``run_split``, which takes the same arguments."""
+    return run_split(spark, inventory, polls, result_dir, run_id, **options).samples
+
+
+def run_split(spark: SparkSession, inventory: DataFrame, polls: DataFrame, result_dir: str,
+              run_id: str, mount: str = "", ledger_dir: str | None = None,
+              history_dir: str | None = None, listing_dir: str | None = None,
+              mode: str = "archive", layout: Layout = DEFAULT_LAYOUT,
+              started_at: dt.datetime | None = None) -> Split:
     """Split every settled inbox batch; one row per sample of a split batch.
 
     The START event of every batch is recorded before any file is copied.
@@ -94,8 +110,9 @@ def split_batches(spark: SparkSession, inventory: DataFrame, polls: DataFrame, r
         "task_id", "batch", "CAST(0 AS BIGINT) AS size_bytes", "started_at AS start_time"))
     _record(start_events, ledger_dir, run_id, "start")
 
-    plan = outputs.tree_plan(samples, routed, due.withColumn("source_root", F.lit(layout.inbox)))
-    receipts = writers.write_tree(outputs.batch_folders(due).unionByName(plan), result_dir, mount)
+    plan = outputs.batch_folders(due).unionByName(
+        outputs.tree_plan(samples, routed, due.withColumn("source_root", F.lit(layout.inbox))))
+    receipts = writers.write_tree(plan, result_dir, mount)
     batch_errors = (receipts.filter("error IS NOT NULL AND target_path = batch")
                     .selectExpr("batch", "error AS error_message"))
     copy_errors = (receipts.filter("error IS NOT NULL AND bytes IS NULL AND target_path != batch")
@@ -113,8 +130,12 @@ def split_batches(spark: SparkSession, inventory: DataFrame, polls: DataFrame, r
         store_listing(retire.retire_batches(inventory, batch_results, mode, layout),
                       retire.attempted_batches(inventory, batch_results, layout), listing_dir)
     counts = outcomes.sample_category_counts(classified, routed)
-    return (counts.join(classified.select("batch", "sample", "classification", "error"), ["batch", "sample"])
+    rows = (counts.join(classified.select("batch", "sample", "classification", "error"), ["batch", "sample"])
             .select("batch", "sample", "classification", "bam", "var", "sequence", "qc", "error"))
+    written = (receipts.filter("error IS NULL").drop("error")
+               .join(plan.select("target_path", "is_dir", "mtime"), "target_path")
+               .selectExpr("target_path AS path", "is_dir", "bytes AS size", "mtime"))
+    return Split(rows, batch_results, written)
 
 
 # ---- stage 2 ----------------------------------------------------------------------
