@@ -43,9 +43,13 @@ class Pipeline:
         return routing.upload_trees(self.t.inventory, self.t.layout)
 
     @cached_property
-    def entries(self) -> DataFrame:
+    def located(self) -> DataFrame:
         return routing.locate_samples(self.t.inventory, self.t.layout)
 
+    @cached_property
+    def entries(self) -> DataFrame:
+        return routing.by_sample(self.located)
+
     @cached_property
     def profiles(self) -> DataFrame:
         return routing.profile_samples(self.entries)
@@ -177,7 +181,7 @@ def forget(spark: SparkSession, tables_dir: str) -> None:
 
 def locate_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every upload entry at or below its batch's results folder, tagged with its sample."""
-    return pipeline(spark, tables_dir).entries
+    return pipeline(spark, tables_dir).located
 
 
 def profile_samples(spark: SparkSession, tables_dir: str) -> DataFrame:

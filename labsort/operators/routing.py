@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labsort.functions.text import extension_sql, quoted
-from labsort.session import shared
+from labsort.session import bucketed
 from labsort.sources.tables import DEFAULT_LAYOUT, Layout, one_copy
 
 RESULTS = "results"
@@ -82,23 +82,33 @@ def locate_samples(inventory: DataFrame, layout: Layout = DEFAULT_LAYOUT,
 
     ``sample`` is the first segment below the results root (null for the
     root itself and for loose files in it); ``rel_path`` is the path below
-    the sample folder (``''`` for the folder itself).  The result is kept
-    for reuse: every stage 1 operator reads it.  The tree itself is not
-    materialized: the results-root branch reads only folder rows two levels
-    deep (its filter reaches the scan), so the listing is written once.
+    the sample folder (``''`` for the folder itself).  The results-root
+    branch reads only folder rows two levels deep (its filter reaches the
+    scan).  A job that runs several operators on the result stores it first,
+    see ``by_sample``.
     """
     trees = upload_trees(inventory, layout, include_archive)
     located = (trees.join(results_roots(trees), "batch", "inner")
                .withColumn("__p", F.expr("split(path, '/')"))
                .filter(F.expr("get(__p, 1) = results_root")))
     in_sample = "(size(__p) >= 4 OR (size(__p) = 3 AND is_dir))"
-    return shared(located.selectExpr(
+    return located.selectExpr(
         "batch", "results_root",
         f"IF({in_sample}, get(__p, 2), NULL) AS sample",
         f"""CASE WHEN size(__p) <= 2 THEN ''
                  WHEN {in_sample} THEN array_join(slice(__p, 4, greatest(size(__p) - 3, 0)), '/')
                  ELSE get(__p, 2) END AS rel_path""",
-        "path", "name", "is_dir", "size", "mtime"))
+        "path", "name", "is_dir", "size", "mtime")
+
+
+def by_sample(entries: DataFrame) -> DataFrame:
+    """Store located entries dealt out by batch and sample.
+
+    Everything stage 1 decides is per sample, so its aggregates and joins then
+    find their rows in place and shuffle nothing more.  A batch of any size is
+    spread over all partitions.
+    """
+    return bucketed(entries, "batch", "sample")
 
 
 def locate_flat_samples(trees: DataFrame) -> DataFrame:

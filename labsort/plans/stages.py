@@ -95,7 +95,7 @@ def run_split(spark: SparkSession, inventory: DataFrame, polls: DataFrame, resul
     """
     started = started_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     inbox_only = inventory.filter(F.col("root") == layout.inbox)
-    entries = routing.locate_samples(inbox_only, layout, include_archive=False)
+    entries = routing.by_sample(routing.locate_samples(inbox_only, layout, include_archive=False))
     due = shared(ready_batches(entries, polls))
     entries = entries.join(due, "batch", "left_semi")
     profiles = routing.profile_samples(entries)

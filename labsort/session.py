@@ -117,9 +117,32 @@ def shared(df):
     return df.checkpoint(eager=True)
 
 
+def bucketed(df, *keys: str):
+    """Store a table dealt out by ``keys``, so that later joins and aggregates on them shuffle nothing.
+
+    Spark knows such a table by its catalog entry only; its files lie in the
+    shared checkpoint folder.  Inside ``released()`` the entry is dropped when
+    the block ends.
+    """
+    spark = df.sparkSession
+    width = io_width(spark)
+    name = f"labsort_{uuid.uuid4().hex}"
+    (df.repartition(width, *keys).write.bucketBy(width, *keys)
+     .option("path", f"{checkpoint_root(spark).rstrip('/')}/{name}").saveAsTable(name))
+    _at_the_end(lambda: spark.sql(f"DROP TABLE IF EXISTS {name}"))
+    return spark.table(name)
+
+
 _SCOPES = threading.local()
 
 
+def _at_the_end(release) -> None:
+    """Call ``release`` when the innermost ``released()`` block of this thread ends."""
+    stack = getattr(_SCOPES, "stack", None)
+    if stack:
+        stack[-1].append(release)
+
+
 def reused(df):
     """Keep a DataFrame that two branches of one operator read.
 
@@ -131,15 +154,13 @@ def reused(df):
     from pyspark import StorageLevel
 
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    stack = getattr(_SCOPES, "stack", None)
-    if stack:
-        stack[-1].append(kept)
+    _at_the_end(kept.unpersist)
     return kept
 
 
 @contextmanager
 def released():
-    """Unpersist, on leaving the block, every DataFrame ``reused`` kept in it.
+    """Let go, on leaving the block, of what ``reused`` and ``bucketed`` kept in it.
 
     A cached Dataset stays cached until it is unpersisted, so code that runs
     the same operators again and again (a micro-batch handler, a job run in a
@@ -153,5 +174,5 @@ def released():
     try:
         yield
     finally:
-        for df in stack.pop():
-            df.unpersist()
+        for release in stack.pop():
+            release()

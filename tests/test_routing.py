@@ -112,3 +112,10 @@ def test_routing_is_idempotent(routed):
     entries, profiles, r = routed
     again = routing.route_files(entries, profiles)
     assert sorted(map(tuple, r.collect())) == sorted(map(tuple, again.collect()))
+
+
+def test_operators_on_stored_entries_shuffle_nothing(spark, capsys):
+    inv = spark.createDataFrame(inventory_rows(), "root STRING, path STRING, name STRING, is_dir BOOLEAN, size BIGINT, mtime TIMESTAMP")
+    entries = routing.by_sample(routing.locate_samples(inv))
+    routing.route_files(entries).explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
