@@ -84,8 +84,8 @@ def split_batches(spark: SparkSession, inventory: DataFrame, polls: DataFrame, r
 def run_split(spark: SparkSession, inventory: DataFrame, polls: DataFrame, result_dir: str,
               run_id: str, mount: str = "", ledger_dir: str | None = None,
               history_dir: str | None = None, listing_dir: str | None = None,
-              mode: str = "archive", layout: Layout = DEFAULT_LAYOUT,
-              started_at: dt.datetime | None = None) -> Split:
+              mode: str = "archive", layout: Layout = DEFAULT_LAYOUT, started_at: dt.datetime | None = None,
+              interval_seconds: float = readiness.DEFAULT_INTERVAL_SECONDS) -> Split:
     """Split every settled inbox batch; one row per sample of a split batch.
 
     The START event of every batch is recorded before any file is copied.
@@ -96,7 +96,7 @@ def run_split(spark: SparkSession, inventory: DataFrame, polls: DataFrame, resul
     started = started_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     inbox_only = inventory.filter(F.col("root") == layout.inbox)
     entries = routing.by_sample(routing.locate_samples(inbox_only, layout, include_archive=False))
-    due = shared(ready_batches(entries, polls))
+    due = shared(ready_batches(entries, polls, interval_seconds))
     entries = entries.join(due, "batch", "left_semi")
     profiles = routing.profile_samples(entries)
     routed = shared(routing.route_files(entries, profiles))
