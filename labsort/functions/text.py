@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 EXTENSION_PATTERN = r"(?s)^.+\.([^.]*)\z"
 # Characters at or below U+0020 at either end (what Java's String.trim removes).
 EDGE_CONTROL_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+# A cell that ends in a comma; commas inside quotes belong to it.
+QUOTED_CELL_PATTERN = r'((?:[^",]++|"[^"]*+")*+),'
 # Only Java white space (Character.isWhitespace): no-break spaces do not count.
 BLANK_PATTERN = r"^\p{javaWhitespace}*\z"
 
@@ -101,3 +103,15 @@ def bare_comma_cells_sql(line: str) -> str:
     stripped = f"regexp_replace({line}, {raw(',+\\z')}, '')"
     cells = f"transform(split({stripped}, ',', -1), c -> {java_trim_sql('c')})"
     return f"IF({line} != '' AND {stripped} = '', CAST(array() AS ARRAY<STRING>), {cells})"
+
+
+def quoted_comma_cells_sql(line: str) -> str:
+    """Cells of a CSV line whose quoted parts may hold commas.
+
+    Each cell is trimmed of characters at or below U+0020 and then loses the
+    quotes around it; doubled quotes inside mean one.
+    """
+    cells = f"regexp_extract_all(concat({line}, ','), {raw(QUOTED_CELL_PATTERN)}, 1)"
+    bare = "replace(substring(c, 2, char_length(c) - 2), '\"\"', '\"')"
+    enclosed = "char_length(c) > 1 AND startswith(c, '\"') AND endswith(c, '\"')"
+    return f"transform(transform({cells}, c -> {java_trim_sql('c')}), c -> IF({enclosed}, {bare}, c))"

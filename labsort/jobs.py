@@ -19,7 +19,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labsort.operators import delivery, manifest, outcomes, readiness, retire, routing, tasklog, tracking
+from labsort.operators import delivery, manifest, outcomes, readiness, retire, routing, tasklog, tracking, variants
 from labsort.plans import outputs, stages
 from labsort.session import shared, work_folder
 from labsort.sinks import tables as table_sinks
@@ -399,6 +399,22 @@ def merge_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline(spark, tables_dir).variants
 
 
+def ingest_variants(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Typed variant calls of every delivered CSV file.
+
+    Also stores the calls and the rejected lines and files below
+    ``store_dir`` (default: a new work folder), replacing what was stored for
+    the sorted batches before.
+    """
+    p = pipeline(spark, tables_dir)
+    calls, rejects = variants.read_calls(p.tree, p.contents)
+    calls = shared(calls)
+    store = store_dir or work_folder(spark, "variants")
+    for name, table in (("calls", calls), ("quarantine", rejects)):
+        table_sinks.replace_partitions(table, os.path.join(store, name), "batch", touched=manifest.stage1_batches(p.tree))
+    return calls
+
+
 # ---- tracking -----------------------------------------------------------------
 
 def trace_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
