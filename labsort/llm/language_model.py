@@ -13,8 +13,10 @@ Every n-gram of the trusted text counts, and no task holds more than a shard.
 
 A document passes if its perplexity is at most the limit of its language: a
 quantile of the trusted documents that were left out of the counts, times a
-margin that is wider for short texts.  Languages without such documents use the limit over all.  Null and
-empty texts have no perplexity and fail.  Repeated rows each get a result.
+margin that is wider for short texts.  The model has hardly seen a language
+with few such documents, so its limit is the same quantile of all its own
+documents.  Null and empty texts have no perplexity and fail.  Repeated rows
+each get a result.
 """
 
 from __future__ import annotations
@@ -31,9 +33,9 @@ from labsort.llm.storage import stored
 
 ORDER = 6
 #: Bytes of text that are scored together; more share more n-grams but need more memory.
-BLOCK_BYTES = 1 << 25
+BLOCK_BYTES = 1 << 24
 #: Cells of the tables that a task finds the n-grams of a block with.
-CELL_BITS = 23
+CELL_BITS = 22
 #: Weights in a shard, on average.
 SHARD_GRAMS = 1 << 20
 #: Blocks that share one copy of a shard; each further set of blocks gets its own.
@@ -43,6 +45,8 @@ SCORES = pa.schema({"doc_id": pa.int64(), "lang": pa.string(), "n_bytes": pa.int
 #: One trusted document in so many sets the limits instead of the counts.
 HELD_BACK = 5
 QUANTILE = 0.95
+#: A language with fewer held-back documents takes its limit from all its documents.
+LEAST_HELD_BACK = 5
 MARGIN = 1.15
 #: A short text's perplexity varies more: its limit grows by exp(SLACK / sqrt(bytes)).
 SLACK = 2.5
@@ -158,6 +162,15 @@ def _distinct(block: pa.Table, shards: int) -> tuple[np.ndarray, np.ndarray]:
     return grams, np.argsort(_shard(grams, shards), kind="stable")
 
 
+def _packed(grams: np.ndarray) -> bytes:
+    """Sorted n-grams by byte place, highest places in runs, which compresses well."""
+    return grams.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(packed: pa.Scalar) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed.as_buffer(), np.uint8).reshape(8, -1).T).view(np.uint64)[:, 0]
+
+
 def _wanted(shards: int) -> Callable:
     """The distinct n-grams of a block, one row per shard."""
     def wanted(block: pa.Table) -> pa.Table:
@@ -166,7 +179,7 @@ def _wanted(shards: int) -> Callable:
         shard, first = np.unique(_shard(grams, shards), return_index=True)
         parts = np.split(grams, first[1:])
         return pa.table({"block": pa.array([block["block"][0].as_py()] * len(shard), pa.int64()),
-                         "shard": pa.array(shard), "grams": pa.array([x.tobytes() for x in parts], pa.binary())})
+                         "shard": pa.array(shard), "grams": pa.array([_packed(x) for x in parts], pa.binary())})
     return wanted
 
 
@@ -181,7 +194,7 @@ def _weigh(short: np.ndarray) -> Callable:
             order = np.argsort(gram[size == k])
             forms.append((np.uint64((1 << 8 * k) - 1), gram[size == k][order], weight[size == k][order]))
         for packed in wanted["grams"]:
-            grams = np.frombuffer(packed.as_buffer(), np.uint64)
+            grams = _unpacked(packed)
             total = short[(grams & np.uint64(0xFFFF)).astype(np.int64)]
             for mask, known, value in forms:
                 if len(known):
@@ -261,12 +274,13 @@ def scored(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     trusted = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").where(~held_back)
     scores = stored(perplexities(docs, train(trusted)), "perplexity")
     limit = F.percentile_approx("perplexity", QUANTILE, 1000) * MARGIN
-    limits = stored(scores.join(ids.where(held_back), "doc_id", "left_semi").cube("lang")
-                    .agg(F.grouping("lang").alias("every"), limit.alias("limit")), "limits")
-    own = limits.where("every = 0").select(F.col("lang").alias("l"), "limit")
-    general = limits.where("every = 1").select(F.col("limit").alias("general"))
-    return (scores.join(F.broadcast(own), F.col("lang").eqNullSafe(F.col("l")), "left").join(F.broadcast(general), how="left")
-            .withColumn("limit", F.coalesce("limit", "general", F.lit(float("inf"))) * F.exp(SLACK / F.sqrt(F.col("n_bytes") + 1)))
+    trusted_limits = (scores.join(ids.where(held_back), "doc_id", "left_semi").groupBy("lang")
+                      .agg(F.when(F.count("*") >= LEAST_HELD_BACK, limit).alias("trusted")))
+    limits = stored(scores.groupBy("lang").agg(limit.alias("own")).join(
+        trusted_limits.withColumnRenamed("lang", "l"), F.col("lang").eqNullSafe(F.col("l")), "left")
+        .select(F.col("lang").alias("l"), F.coalesce("trusted", "own").alias("limit")), "limits")
+    return (scores.join(limits, F.col("lang").eqNullSafe(F.col("l")), "left")
+            .withColumn("limit", F.col("limit") * F.exp(SLACK / F.sqrt(F.col("n_bytes") + 1)))
             .select("doc_id", "lang", "n_bytes", "perplexity", "limit",
                     F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(False)).alias("kept")))
 

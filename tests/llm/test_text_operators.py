@@ -197,6 +197,14 @@ def test_perplexity_keeps_prose_and_drops_noise(spark, table):
     assert rows[125]["perplexity"] is None
 
 
+def test_a_language_without_trusted_texts_keeps_its_ordinary_documents(spark):
+    other = str.maketrans("abdeiklmnorstu", "абдеіклмнорсту")
+    docs = [(i, prose(i, 120), "en") for i in range(100)] + [(i, prose(i, 120).translate(other), "uk") for i in range(100, 150)]
+    table = spark.createDataFrame([*docs, (150, "#%&|QXZ{}" * 60, "uk")], "doc_id long, text string, lang string")
+    dropped = language_model.scored(table, spark.range(100).withColumnRenamed("id", "doc_id")).where("not kept and doc_id >= 100")
+    assert [row["doc_id"] for row in dropped.collect()] == [150]
+
+
 def test_toxicity_on_held_out_texts(spark, table):
     texts = [prose(i, 60) + (" vile brute " if i % 3 == 0 else " ") + prose(1000 + i, 20) for i in range(400)] + ODD
     docs = table(texts)
