@@ -32,17 +32,18 @@ SEQUENCE = 4096
 CLASSES = 256
 #: Pieces of one class that a task ranks at once.
 RANKED = 100_000
-#: Words whose ids a worker process remembers.
+#: Words whose ids a worker process remembers, unless told otherwise.
 REMEMBERED = 800_000
 
 
 class WordIds(dict):
     """Packed token ids of words between ASCII white space, which the tokenizer never joins."""
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, remembered: int):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self.remembered = remembered
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -50,7 +51,7 @@ class WordIds(dict):
 
     def of(self, texts: list[str | None]) -> Iterator[bytes]:
         words = [(text or "").encode().split() for text in texts]
-        if len(self) > REMEMBERED:
+        if len(self) > self.remembered:
             self.clear()
             self.roots = {b"": b""}
         parts = {word: _root(word) for word in set().union(*words) - self.keys()}
@@ -69,16 +70,16 @@ def _root(word: bytes) -> tuple[bytes, bytes]:
 
 
 @lru_cache(maxsize=1)
-def _word_ids(tokenizer_json: str) -> WordIds:
+def _word_ids(tokenizer_json: str, remembered: int) -> WordIds:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordIds(tokenizer_json)
+    return WordIds(tokenizer_json, remembered)
 
 
-def _cut(tokenizer, closing: int) -> Callable:
+def _cut(tokenizer, closing: int, remembered: int) -> Callable:
     end = closing.to_bytes(4, "little")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _word_ids(tokenizer.value)
+        words = _word_ids(tokenizer.value, remembered)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
@@ -95,15 +96,16 @@ def _cut(tokenizer, closing: int) -> Callable:
     return cut
 
 
-def pieces(docs: DataFrame, tokenizer_file: str, closing: int = 2) -> DataFrame:
+def pieces(docs: DataFrame, tokenizer_file: str, closing: int = 2, remembered: int = REMEMBERED) -> DataFrame:
     """Pieces of at most one sequence: doc_id, start, length, doc_tokens and ids.
 
     ``ids`` holds little-endian unsigned 32-bit integers; every document ends with ``closing``.
+    A worker process keeps the ids of ``remembered`` words, also while it does other work later.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer = docs.sparkSession.sparkContext.broadcast(f.read())
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _cut(tokenizer, closing), "doc_id long, start long, length long, doc_tokens long, ids binary")
+        _cut(tokenizer, closing, remembered), "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
 def _best_pattern(prices: np.ndarray, room: int) -> tuple[float, np.ndarray]:
