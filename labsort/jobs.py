@@ -19,7 +19,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labsort.operators import delivery, manifest, outcomes, readiness, retire, routing, tasklog, tracking, variants
+from labsort.operators import (
+    delivery, manifest, outcomes, readiness, retire, routing, sequences, tasklog, tracking, variants)
 from labsort.plans import outputs, stages
 from labsort.session import shared, work_folder
 from labsort.sinks import tables as table_sinks
@@ -143,6 +144,11 @@ class Pipeline:
     def variants(self) -> DataFrame:
         return delivery.merge_variants(self.bundle, self.contents)
 
+    @cached_property
+    def sequences(self) -> tuple[DataFrame, DataFrame]:
+        records, rejects = sequences.read_records(self.tree, self.contents)
+        return shared(records), rejects
+
     # task log and readiness ---------------------------------------------------
     @cached_property
     def parsed_log(self) -> tuple[DataFrame, DataFrame]:
@@ -415,6 +421,26 @@ def ingest_variants(spark: SparkSession, tables_dir: str, store_dir: str | None
     return calls
 
 
+def ingest_sequences(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Sequence records of every delivered FASTA file.
+
+    Also stores the records and the rejected records and files below
+    ``store_dir`` (default: a new work folder), replacing what was stored for
+    the sorted batches before.
+    """
+    p = pipeline(spark, tables_dir)
+    store = store_dir or work_folder(spark, "sequences")
+    for name, table in zip(("records", "quarantine"), p.sequences, strict=True):
+        table_sinks.replace_partitions(table, os.path.join(store, name), "batch", touched=manifest.stage1_batches(p.tree))
+    return p.sequences[0]
+
+
+def shared_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered sequences that turn up under more than one customer order."""
+    p = pipeline(spark, tables_dir)
+    return sequences.shared_sequences(p.sequences[0], p.manifest, p.matched)
+
+
 # ---- tracking -----------------------------------------------------------------
 
 def trace_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -526,6 +552,22 @@ def retire_batches(spark: SparkSession, tables_dir: str, mode: str = "archive",
     return listing
 
 
+def prune_archive(spark: SparkSession, tables_dir: str, listing_dir: str | None = None) -> DataFrame:
+    """Archived uploads, and which of them are no longer needed.
+
+    A listing without those is written below ``listing_dir`` (default: a new
+    work folder), as in ``retire_batches``; no file is deleted.
+    """
+    p = pipeline(spark, tables_dir)
+    archived = p.t.inventory.filter(F.col("root") == p.t.layout.archive)
+    routed = routing.route_files(routing.by_sample(routing.locate_samples(archived, p.t.layout)))
+    batches = shared(retire.prune_archive(routed, p.t.inventory, p.tree, p.t.layout))
+    removable = batches.filter("removable").select("batch")
+    stages.store_listing(retire.without_archived(p.t.inventory, removable, p.t.layout), removable,
+                         listing_dir or work_folder(spark, "listing"))
+    return batches
+
+
 def audit_split_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sorted result tree compared with what routing the uploads gives."""
     p = pipeline(spark, tables_dir)

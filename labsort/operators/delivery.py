@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labsort.functions.ordering import number_within
-from labsort.functions.text import bare_comma_cells_sql, quoted
+from labsort.functions.text import bare_comma_cells_sql, extension_sql, quoted
 from labsort.operators.manifest import (
     BUNDLE_NAME_INFIX,
     REPORT_NAME_SUFFIX,
@@ -22,7 +22,7 @@ from labsort.operators.manifest import (
 )
 from labsort.operators.routing import CATEGORY_FOLDERS
 from labsort.session import reused
-from labsort.sources.text import LINES_SQL, decoded
+from labsort.sources.text import INVALID_UTF8, LINES_SQL, decoded
 
 # Bundle member kinds in bundle order; Var files split into filtered and raw tables.
 KIND_ORDER = ["bam", "qc", "sequence", "filtered", "raw"]
@@ -65,6 +65,20 @@ def order_summary(rows: DataFrame) -> DataFrame:
         f"concat({who}, {quoted(BUNDLE_NAME_INFIX)}, IF(ok_rows = 0, 'NO', ''), '.zip') AS bundle_name")
 
 
+def delivered_texts(tree: DataFrame, contents: DataFrame, category: str, extension: str) -> tuple[DataFrame, DataFrame]:
+    """``(texts, unreadable)`` of the files with an extension in one category folder of sorted batches.
+
+    Texts have ``__text`` without its byte-order mark; unreadable files have a reason.
+    """
+    chosen = f"depth = 4 AND NOT is_dir AND get(parts, 2) = '{category}' AND {extension_sql('name')} = '{extension}'"
+    files = (tree.filter(F.expr(chosen)).join(stage1_batches(tree), "batch", "left_semi")
+             .selectExpr("batch", "get(parts, 1) AS sample", "name", "path"))
+    read = files.join(decoded(contents.select("path", "content")).drop("content"), "path", "left")
+    unreadable = read.filter("NOT coalesce(__valid, false)").selectExpr(
+        "batch", "sample", "name", f"IF(__valid IS NULL, 'missing file', '{INVALID_UTF8}') AS reason")
+    return read.filter("__valid").withColumn("__text", F.expr("regexp_replace(__text, '^\\uFEFF', '')")), unreadable
+
+
 def fasta_lengths(tree: DataFrame, matched: DataFrame, contents: DataFrame) -> DataFrame:
     """Delivered length per matched sample from one FASTA in its Sequence folder.
 

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labsort.functions.text import extension_sql, quoted_comma_cells_sql, raw
-from labsort.operators.manifest import stage1_batches
-from labsort.sources.text import INVALID_UTF8, LINES_SQL, decoded
+from labsort.functions.text import quoted_comma_cells_sql, raw
+from labsort.operators.delivery import delivered_texts
+from labsort.sources.text import LINES_SQL
 
 FIELDS = ["pos", "ref", "alt", "depth", "freq", "note"]
 KEYS = ["batch", "sample", "name", "line_no"]
@@ -31,15 +31,10 @@ def read_calls(tree: DataFrame, contents: DataFrame) -> tuple[DataFrame, DataFra
     counts.  Missing and empty cells are null, and lines without any content
     are neither calls nor rejects.
     """
-    files = (tree.filter(F.expr(f"depth = 4 AND NOT is_dir AND get(parts, 2) = 'Var' AND {extension_sql('name')} = 'csv'"))
-             .join(stage1_batches(tree), "batch", "left_semi")
-             .selectExpr("batch", "get(parts, 1) AS sample", "name", "path"))
-    read = files.join(decoded(contents.select("path", "content")).drop("content"), "path", "left")
-    unreadable = read.filter("NOT coalesce(__valid, false)").selectExpr(
-        "batch", "sample", "name", "CAST(NULL AS BIGINT) AS line_no", "CAST(NULL AS STRING) AS line",
-        f"IF(__valid IS NULL, 'missing file', '{INVALID_UTF8}') AS reason")
-    lines = (read.filter("__valid").withColumn("__text", F.expr("regexp_replace(__text, '^\\uFEFF', '')"))
-             .withColumn("__lines", F.expr(LINES_SQL))
+    texts, unreadable = delivered_texts(tree, contents, "Var", "csv")
+    unreadable = unreadable.selectExpr("batch", "sample", "name", "CAST(NULL AS BIGINT) AS line_no",
+                                       "CAST(NULL AS STRING) AS line", "reason")
+    lines = (texts.withColumn("__lines", F.expr(LINES_SQL))
              .selectExpr("batch", "sample", "name", f"transform({quoted_comma_cells_sql('__lines[0]')}, c -> lower(c)) AS __names",
                          "posexplode(slice(__lines, 2, greatest(size(__lines) - 1, 0))) AS (__pos, line)")
              .withColumn("__cells", F.expr(quoted_comma_cells_sql("line")))

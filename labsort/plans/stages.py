@@ -42,6 +42,12 @@ def _record(df: DataFrame, folder: str | None, run_id: str, step: str) -> None:
         tables.replace_run(df, folder, run_id, step)
 
 
+def task_id_sql(run_id: str) -> str:
+    """Id of the task that a run gives each ``batch``."""
+    return (f"regexp_replace(substring(sha2(concat({quoted(run_id)}, '/', batch), 256), 1, 32), "
+            r"r'^(.{8})(.{4})(.{4})(.{4})(.{12})$', '$1-$2-$3-$4-$5')")
+
+
 # ---- stage 1 ----------------------------------------------------------------------
 
 def latest_readiness(polls: DataFrame, interval_seconds: float = readiness.DEFAULT_INTERVAL_SECONDS) -> DataFrame:
@@ -102,9 +108,7 @@ def run_split(spark: SparkSession, inventory: DataFrame, polls: DataFrame, resul
     routed = shared(routing.route_files(entries, profiles))
     samples = routing.sample_folders(entries)
 
-    task_id = (f"regexp_replace(substring(sha2(concat({quoted(run_id)}, '/', batch), 256), 1, 32), "
-               r"r'^(.{8})(.{4})(.{4})(.{4})(.{12})$', '$1-$2-$3-$4-$5')")
-    runs = shared(due.selectExpr(f"{task_id} AS task_id", "batch",
+    runs = shared(due.selectExpr(f"{task_id_sql(run_id)} AS task_id", "batch",
                                  f"CAST({quoted(started.isoformat(sep=' '))} AS TIMESTAMP_NTZ) AS started_at"))
     start_events = tasklog.start_events(runs.selectExpr(
         "task_id", "batch", "CAST(0 AS BIGINT) AS size_bytes", "started_at AS start_time"))
