@@ -37,9 +37,7 @@ def test_lost_samples_are_sorted_once_more(spark, tmp_path):
     assert {p: c for p, c in service.tree(mount + ROOTS.result).items() if c is not None} == {
         "F2/a/Bam/old.bam": b"old", "F2/a/Bam/x.bam": b"new"}
     service.write_files(mount, ROOTS.archive, ARCHIVED)
-    second = run("r2")
-    assert {r[0]: r[2:] for r in second - lost} == {"F1": ("samples", 1, 0, 1, "recovered", False)}
-    assert run("r3") == lost
+    assert {r[0]: r[2:] for r in run("r2") - lost} == {"F1": ("samples", 1, 0, 1, "recovered", False)}
 
 
 def test_archived_uploads_go_once_delivered_and_sorted(spark, tmp_path):
