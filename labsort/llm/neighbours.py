@@ -89,7 +89,8 @@ def _best(ids: np.ndarray, vectors: np.ndarray, rough: np.ndarray, found: np.nda
     """The k largest inner products among the candidates, ties to smaller ids."""
     found = found[ids[found] != query_id]
     score = rough[found] @ query.astype(np.float32)
-    if len(found) > k:
+    # Huge components overflow the rough scores; then the exact ones decide alone.
+    if len(found) > k and np.isfinite(score).all():
         edge = np.partition(score, len(score) - k)[len(score) - k]
         found = found[score >= edge - 1e-4 * np.abs(score).max()]
     # Summed row by row, so that equal vectors have equal scores.

@@ -25,3 +25,14 @@ def test_recall_ties_and_vectors_that_take_no_part(spark):
     copies = [i for i in found[0] if 100 <= i < 140]
     assert copies == list(range(100, 100 + len(copies))) and copies
     assert nearest(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_a_huge_vector_takes_no_neighbours_from_others(spark):
+    vectors = np.random.default_rng(5).standard_normal((300, 8))
+    vectors[7] *= 1e60
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<double>")
+    found = nearest(table, table.where("vec_id % 20 = 0")).collect()
+    for query in range(0, 300, 20):
+        score = (vectors * vectors[query]).sum(axis=1)
+        best = [i for i in np.argsort(-score) if i != query][:20]
+        assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == query] == best
