@@ -32,6 +32,8 @@ WORDS = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Words whose encoding a worker process remembers (about 200 MB).
 REMEMBERED = 800_000
+#: Bytes of the longest word that is remembered.
+REMEMBERED_BYTES = 200
 ALWAYS = 1 << 30
 
 
@@ -63,6 +65,7 @@ class Automaton(dict):
                 del self.tokens[self.labels[token]]
             self.born[token], self.halves[token] = rank, (left, right)
             self.merged_at[left, right] = rank
+        self.longest = max(map(len, self.tokens))
         self.moves: dict[tuple[int, int], bool] = {}
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
@@ -84,14 +87,17 @@ class Automaton(dict):
         if len(self) >= REMEMBERED:
             self.clear()
             self.moves.clear()
-        self[word] = ids = self._walk(word.encode())
+        data = word.encode()
+        ids = self._walk(data)
+        if len(data) <= REMEMBERED_BYTES:
+            self[word] = ids
         return ids
 
     def _walk(self, word: bytes) -> bytes:
         if (whole := self.tokens.get(word)) is not None:
             return whole.to_bytes(4, "little")
-        tokens, moves, labels, size = self.tokens, self.moves, self.labels, len(word)
-        path, at, end, dead = [], 0, size, set()
+        tokens, moves, labels, size, longest = self.tokens, self.moves, self.labels, len(word), self.longest
+        path, at, end, dead = [], 0, min(longest, size), set()
         while at < size:
             while end > at:
                 token = tokens.get(word[at:end])
@@ -107,7 +113,7 @@ class Automaton(dict):
                 end -= 1
             if end > at:
                 path.append(token)
-                at, end = end, size
+                at, end = end, min(end + longest, size)
             else:  # nothing can follow here: take a shorter token before
                 dead.add(at)
                 end = at - 1
