@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labsort.llm.storage import new_path, small_side, stored
+from labsort.llm.storage import SMALL, new_path, stored
 
 
 class Rule(NamedTuple):
@@ -31,14 +31,20 @@ class Rule(NamedTuple):
     least: int = 0
 
 
+#: A key up to its END line; without one, up to the last line that can belong to it.
+PRIVATE_KEY = (r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]*+(?:-[^-]++){0,20}-----END [A-Z ]*PRIVATE KEY-----"
+               r"|(?:\s++(?:Proc-Type|DEK-Info):[^\r\n]*+)*+(?:(?:\s|\\[nr])++[A-Za-z0-9+/=]{16,}+)*+"
+               r"(?:(?:\s|\\[nr])++[A-Za-z0-9+/]++={1,2})?+)")
+
 RULES = [
     Rule("assign", 1, r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     Rule("access", 1, r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", 1, r"[0-9a-f]{32,}"),
-    Rule("private_key", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", 2, PRIVATE_KEY),
     Rule("github", 1, r"gh[opsur]_[A-Za-z0-9]{36,}"),
     Rule("slack", 1, r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", 1, r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
+    Rule("cloud_key", 1, r"""(?i)secret_?(?:access_?)?key["']?\x20*[:=]\x20*["']?[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+])"""),
 ]
 BASE_KINDS = ["assign", "access", "hex"]
 SPANS = "array<struct<start:int,place:int,end:int,kind:string>>"
@@ -106,20 +112,26 @@ def _version(kind: Column, rules: list[Rule]) -> Column:
 
 
 def redacted(docs: DataFrame, ledger: str) -> DataFrame:
-    """The documents with each secret replaced by ``[secret]``; other columns stay, n_chars follows."""
-    found = scan(docs, ledger).where(F.size("spans") > 0).select(F.col("doc_id").alias("_id"), "spans").dropDuplicates(["_id"])
-    rows = docs.join(small_side(stored(found, "secret-spans")), docs["doc_id"].eqNullSafe(F.col("_id")), "left")
+    """The documents with each secret replaced by ``[secret]``; other columns stay, n_chars follows.
+
+    Findings reach a document through its text, so versions that share an id keep their own.
+    """
+    found = stored(scan(docs, ledger).where(F.size("spans") > 0).select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans"))
+                   .dropDuplicates(["_blob"]), "secret-spans")
+    if (found.agg(F.sum(F.size("_spans"))).first()[0] or 0) <= SMALL:
+        found = F.broadcast(found)
+    rows = docs.join(found, F.sha2(docs["text"], 256) == F.col("_blob"), "left")
 
     def hide(done: Column, span: Column) -> Column:
-        kept = F.substring(F.col("text"), done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
+        kept = F.substring(docs["text"], done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
         return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
                         F.when(span["start"] < done["at"], done["out"]).otherwise(F.concat(done["out"], kept, F.lit("[secret]"))).alias("out"))
 
-    whole = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), hide,
-                        lambda done: F.concat(done["out"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
-    rows = rows.withColumn("text", F.when(F.col("_id").isNotNull(), whole).otherwise(F.col("text")))
+    whole = F.aggregate("_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), hide,
+                        lambda done: F.concat(done["out"], F.substring(docs["text"], done["at"] + 1, F.length(docs["text"]))))
+    rows = rows.withColumn("text", F.when(F.col("_blob").isNotNull(), whole).otherwise(docs["text"]))
     if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.when(F.col("_id").isNotNull(), F.length("text")).otherwise(F.col("n_chars")))
+        rows = rows.withColumn("n_chars", F.when(F.col("_blob").isNotNull(), F.length("text")).otherwise(F.col("n_chars")))
     return rows.select(*docs.columns)
 
 

@@ -144,6 +144,15 @@ def test_bpe_agrees_with_the_tokenizer(table):
         assert row["text"] == text
 
 
+def test_bpe_of_very_long_words(table):
+    r = random.Random(8)
+    texts = ["".join(r.choices("aehinorst", k=100_000)), "a" * 100_000, "=" * 50_001, "the" * 30_000]
+    path = tokenizer_file("byte_bpe_50k.json")
+    plain = Tokenizer.from_file(path)
+    for row in bpe.encoded(table(texts), path).collect():
+        assert np.frombuffer(row["ids"], "<u4").tolist() == plain.encode(texts[row["doc_id"]], add_special_tokens=False).ids
+
+
 def test_packing_holds_every_token_once(table):
     path = tokenizer_file("word_bpe_49k.json")
     texts = [*ODD, *(prose(i, 20 * i) for i in range(60))]
@@ -190,6 +199,24 @@ def test_secrets_are_scanned_once_per_blob_and_rule_version(spark, table):
     assert hidden[n] == "é [secret] and [secret]' end" and hidden[0] is None
 
 
+def test_whole_private_keys_and_cloud_keys_are_hidden(spark, table):
+    # Keys made up for the test.
+    body = "\n".join(["QUJD" * 16] * 3)
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    cases = {f"a {begin}\n{body}\nQQ==\n{end} b": "a [secret] b",
+             f"a {begin}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00\n\n{body}\n{end}\nb": "a [secret]\nb",
+             f"{begin}\n{body}\nQQ==\nThe rest is prose - and stays.": "[secret]\nThe rest is prose - and stays.",
+             f"{begin}\\n{'QUJD' * 16}\\n{end}": "[secret]", f"{begin} is how a key begins.": "[secret] is how a key begins.",
+             f"{begin}\n{body}\n{begin}\n{body}\n{end}.": "[secret]\n[secret].",
+             f"{begin}\n" + "\n".join(["QUJD" * 16] * 20_000): "[secret]",
+             f"aws_secret_access_key = {'Ab1/' * 10} b": "aws_[secret] b", "The secret key: patience": "The secret key: patience"}
+    docs = table([*cases, *ODD], ids=[7] * 2 + list(range(100, 98 + len(cases) + len(ODD)))).withColumnRenamed("rank", "spans")
+    rows = secrets.redacted(docs, new_path(spark, "ledger")).collect()
+    assert Counter(r["text"] for r in rows) == Counter([*cases.values(), *ODD])
+    assert all(r["spans"] == 1 and r["n_chars"] == len(r["text"] or "") for r in rows)
+    assert secrets.redacted(table([]), new_path(spark, "ledger")).count() == 0
+
+
 def test_perplexity_keeps_prose_and_drops_noise(spark, table):
     texts = [prose(i, 120) for i in range(120)] + ["".join(random.Random(i).choices("#%&|QXZ{}", k=600)) for i in range(5)] + ODD[:3]
     rows = {r["doc_id"]: r for r in language_model.scored(table(texts), spark.range(60).withColumnRenamed("id", "doc_id")).collect()}
