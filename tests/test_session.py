@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
-from labsort.session import released, reused, work_folder
+from labsort.session import released, reused, shared, work_folder
 
 
 def test_released_drops_caches_made_inside_it(spark):
@@ -33,3 +35,23 @@ def test_mounted_work_folder_refuses_other_file_systems(spark, monkeypatch):
     assert session.work_folder(spark, "tables").startswith("hdfs://cluster/checkpoints/tables-")
     with pytest.raises(ValueError):
         session.work_folder(spark, "sheets", mounted=True)
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def shuffle_files():
+        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {f for f in blocks.getAllFiles().mkString("\n").split("\n") if "shuffle_" in f}
+
+    before = shuffle_files()
+    counts = spark.range(1000).selectExpr("id % 7 AS k").groupBy("k").count()
+    assert shared(counts).count() == 7
+    # The last count makes a small shuffle of its own, so only those of the stored query are looked for.
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    assert spark.conf.get(setting) == "false"
+    now = shuffle_files() - before
+    shared(counts)
+    for _ in range(50):
+        if not shuffle_files() - before - now:
+            break
+        time.sleep(0.2)
+    assert not shuffle_files() - before - now
