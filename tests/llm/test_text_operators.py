@@ -241,6 +241,16 @@ def test_toxicity_on_held_out_texts(spark, table):
     assert all(0 <= s <= 1 for s in scores.values()) and len(scores) == len(texts)
 
 
+def test_sketches_rule_out_unlike_sets_before_whole_sets_are_compared(spark, table):
+    same = prose(1, 200)
+    docs = table([same, same + " end", prose(2, 200), ""])
+    sets = docs.select("doc_id", "text").mapInArrow(
+        set_join._describe(3, 90, np.zeros(1 << set_join.CELL_BITS, np.int64)),
+        "doc_id long, n_shingles long, key_a long, key_b long, rare array<long>, sketch binary")
+    pairs = spark.createDataFrame([(0, 1), (0, 2), (1, 2)], "a long, b long")
+    assert [tuple(r) for r in set_join._possible(pairs, sets, 90).collect()] == [(0, 1)]
+
+
 def test_licence_notices(table):
     texts = [prose(i, 60) for i in range(20)] + [
         prose(50, 20) + "\nReleased under the MIT License.\n", "Licensed under CC BY-NC 4.0.", "The licensed plumber came."] + ODD
