@@ -1,14 +1,15 @@
-"""Licence notices in documents, classified paragraph by paragraph.
+"""Licence notices in documents, classified line by line and across line breaks.
 
 A multinomial logistic regression over sparse word n-grams tells licence
 families apart.  It is fitted on variants of short standard notices, and on an
 ``unknown`` class of fragments of them and of ordinary paragraphs.  A family is
 named only if its probability passes a limit taken from unknown paragraphs that
 the fit has not seen, and if the paragraph holds most words of one of the
-family's notices; otherwise the paragraph stays ``unknown``.
+family's notices.
 
-Only paragraphs with a telling word (one of the notices' words that ordinary
-text rarely has) are classified: without any, no notice could be confirmed.
+Every line is classified, whatever its words, and so are the words around every
+line break, as notices are often wrapped.  Lines that speak of licences (see
+``TELLING``) without a notice that could be named are kept as ``unknown``.
 
 Null and empty texts have no paragraphs.  Rows that repeat an id each give
 their notices.  Everything runs as DataFrame operations.
@@ -43,8 +44,13 @@ NOTICES = [
     ("reserved", "All rights reserved."),
     ("reserved", "No part of this publication may be reproduced without prior written permission"),
 ]
-#: At least one of these stands in every notice.
-TELLING = ["license", "licensed", "redistribution", "redistribute", "permission", "reserved", "copyright", "licence", "licenced"]
+#: Lines with one of these speak of a licence, even if its family is unknown.
+TELLING = ["license", "licensed", "redistribution", "redistribute", "permission", "reserved", "copyright", "licence", "licenced",
+           "creative commons", "cc by", "cc-by", "gpl", "lgpl", "agpl", "mozilla public"]
+#: Words read on each side of a line break; no notice is longer.
+REACH = 20
+#: Lines after a break that a notice may run on over.
+WRAPPED = 3
 #: Documents, about, that give their ordinary paragraphs to the unknown class.
 ORDINARY = 200
 #: Share of a notice's words that a paragraph must hold.
@@ -61,6 +67,24 @@ def _paragraphs(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "notice"))
 
 
+def _passages(docs: DataFrame) -> DataFrame:
+    """Each line's words, and the words around the break after it: ``before`` and ``after`` it, null for a line."""
+    lines = docs.select("doc_id", F.split("text", "\n").alias("lines"))
+    lines = lines.withColumn("words", F.transform("lines", _words))
+    lines = lines.withColumn("heads", F.transform("words", lambda x: F.slice(x, 1, REACH)))
+    followed = F.transform("words", lambda whole, i: F.struct(
+        i.alias("paragraph"), F.get("lines", i).alias("line"), F.slice("lines", i + 2, F.lit(WRAPPED)).alias("rest"),
+        whole.alias("whole"), F.slice(whole, F.greatest(F.size(whole) - REACH + 1, F.lit(1)), F.lit(REACH)).alias("before"),
+        F.slice(F.flatten(F.slice("heads", i + 2, F.lit(WRAPPED))), 1, REACH).alias("after")))
+    lines = lines.select("doc_id", F.explode(followed).alias("at")).select("doc_id", "at.*")
+    alone = F.struct(F.col("line").alias("notice"), F.col("whole").alias("words"),
+                     F.lit(None).cast("array<string>").alias("before"), F.lit(None).cast("array<string>").alias("after"))
+    across = F.when((F.size("before") > 0) & (F.size("after") > 0), F.struct(
+        F.concat_ws("\n", "line", "rest").alias("notice"), F.concat("before", "after").alias("words"), "before", "after"))
+    passages = F.explode(F.array_compact(F.array(alone, across))).alias("passage")
+    return lines.select("doc_id", "paragraph", passages).select("doc_id", "paragraph", "passage.*")
+
+
 def _grams(rows: DataFrame) -> DataFrame:
     pairs = NGram(n=2, inputCol="words", outputCol="pairs").transform(rows)
     return pairs.withColumn("grams", F.concat("words", "pairs")).drop("pairs")
@@ -86,7 +110,10 @@ def _telling(text: Column) -> Column:
 
 
 def find_notices(docs: DataFrame) -> DataFrame:
-    """Paragraphs that speak of a licence: doc_id, paragraph (from 0), notice, family, probability, agreement."""
+    """Lines that hold a notice or speak of a licence: doc_id, paragraph (from 0), notice, family, probability, agreement.
+
+    A notice wrapped over lines has a row of its own, with the line where it begins and its lines as ``notice``.
+    """
     spark = docs.sparkSession
     notices = spark.createDataFrame(NOTICES, "family string, notice string")
     families = ["unknown", *dict(NOTICES)]
@@ -108,13 +135,25 @@ def find_notices(docs: DataFrame) -> DataFrame:
     limit = (classified(examples.where(unseen & (F.col("family") == "unknown")).drop("family", "label"))
              .agg(F.percentile_approx("probability", CALIBRATED)).first()[0])
     examples.unpersist()
-    rows = _grams(_paragraphs(docs).where(_telling(F.col("notice"))).withColumn("words", _words(F.col("notice"))))
-    shares = [F.when(F.col("family") == family, F.size(F.array_intersect("words", F.array(*map(F.lit, _plain(notice))))) / len(_plain(notice)))
-              for family, notice in NOTICES]
-    found = classified(rows).withColumn("agreement", F.coalesce(F.greatest(*shares), F.lit(0.0)))
-    sure = (F.col("probability") >= min(limit or 0.5, 0.9)) & (F.col("agreement") >= CONFIRMED)
-    return found.select("doc_id", "paragraph", "notice", F.when(sure, F.col("family")).otherwise("unknown").alias("family"),
-                        "probability", "agreement")
+    likely = F.col("probability") >= min(limit or 0.5, 0.9)
+    speaks = F.col("after").isNull() & _telling(F.col("notice"))
+    found = classified(_grams(_passages(docs))).where(likely | speaks).withColumn("agreement", _agreement("words"))
+    # Where one side of a break holds enough of the notice, that side's own rows name it.
+    whole = F.col("after").isNull() | ((_agreement("before") < CONFIRMED) & (_agreement("after") < CONFIRMED))
+    sure = likely & (F.col("agreement") >= CONFIRMED) & whole
+    return found.where(sure | speaks).select(
+        "doc_id", "paragraph", "notice", F.when(sure, F.col("family")).otherwise("unknown").alias("family"),
+        "probability", "agreement")
+
+
+def _agreement(words: str) -> Column:
+    """Largest share of the words of a notice of the row's family that a list of words holds."""
+    notices = {}
+    for family, notice in NOTICES:
+        notices.setdefault(family, []).append(F.array(*map(F.lit, _plain(notice))))
+    lists = F.create_map(*(x for family, words_of in notices.items() for x in (F.lit(family), F.array(*words_of))))
+    return F.array_max(F.transform(F.element_at(lists, F.col("family")),
+                                   lambda notice: F.size(F.array_intersect(words, notice)) / F.size(notice)))
 
 
 def _plain(notice: str) -> list[str]:

@@ -258,6 +258,15 @@ def test_licence_notices(table):
     assert rows == {20: "mit", 21: "cc-by-nc", 22: "unknown"}
 
 
+def test_licence_notices_without_telling_words_or_over_lines(table):
+    texts = [prose(i, 60) for i in range(20)] + [
+        "Offered under CC BY-SA 4.0", "Redistribution and use in source and binary forms,\nwith or without modification, are permitted",
+        "you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published\n"
+        "by the Free Software Foundation, either version 3"]
+    found = {(r["doc_id"], r["paragraph"], r["family"]) for r in licences.find_notices(table(texts)).collect()}
+    assert {(20, 0, "cc-by-sa"), (21, 0, "bsd"), (22, 0, "gpl-3.0")} <= found
+
+
 def test_perplexity_sums_the_weights_of_every_gram(spark, table, monkeypatch):
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 200)
     monkeypatch.setattr(language_model, "SHARD_GRAMS", 100)
