@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from labsort.functions.text import quoted_comma_cells_sql, raw
 from labsort.operators.delivery import delivered_texts
+from labsort.session import shared
 from labsort.sources.text import LINES_SQL
 
 FIELDS = ["pos", "ref", "alt", "depth", "freq", "note"]
@@ -29,11 +30,10 @@ def read_calls(tree: DataFrame, contents: DataFrame) -> tuple[DataFrame, DataFra
 
     Line 1 names the columns, in any case and order; of equal names the first
     counts.  Missing and empty cells are null, and lines without any content
-    are neither calls nor rejects.
+    are neither calls nor rejects.  Both come from one stored table, so that
+    the files are read and split once.
     """
     texts, unreadable = delivered_texts(tree, contents, "Var", "csv")
-    unreadable = unreadable.selectExpr("batch", "sample", "name", "CAST(NULL AS BIGINT) AS line_no",
-                                       "CAST(NULL AS STRING) AS line", "reason")
     lines = (texts.withColumn("__lines", F.expr(LINES_SQL))
              .selectExpr("batch", "sample", "name", f"transform({quoted_comma_cells_sql('__lines[0]')}, c -> lower(c)) AS __names",
                          "posexplode(slice(__lines, 2, greatest(size(__lines) - 1, 0))) AS (__pos, line)")
@@ -42,9 +42,10 @@ def read_calls(tree: DataFrame, contents: DataFrame) -> tuple[DataFrame, DataFra
              .filter("__open OR exists(__cells, c -> c != '')"))
     cells = [f"nullif(get(__cells, CAST(array_position(__names, '{f}') AS INT) - 1), '') AS {f}" for f in FIELDS]
     parsed = (lines.selectExpr("batch", "sample", "name", "CAST(__pos + 2 AS BIGINT) AS line_no", "line", "__open", *cells)
-              .withColumn("reason", F.expr(REASON)))
+              .withColumn("reason", F.expr(REASON))
+              .selectExpr(*KEYS, "IF(reason IS NOT NULL, line, NULL) AS line", "reason", *FIELDS))
+    parsed = shared(parsed.unionByName(unreadable.select("batch", "sample", "name", "reason"), allowMissingColumns=True))
     calls = parsed.filter("reason IS NULL").selectExpr(
         "batch", "sample", "name", f"{KIND} AS kind", "line_no", "CAST(pos AS BIGINT) AS pos", "ref", "alt",
         "CAST(depth AS BIGINT) AS depth", "CAST(freq AS DOUBLE) AS freq", "note")
-    rejects = parsed.filter("reason IS NOT NULL").select(*KEYS, "line", "reason")
-    return calls, rejects.unionByName(unreadable)
+    return calls, parsed.filter("reason IS NOT NULL").select(*KEYS, "line", "reason")

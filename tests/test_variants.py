@@ -21,3 +21,5 @@ def test_calls_and_rejects(spark):
     assert {(row["name"], row["line_no"], row["reason"]) for row in rejects.collect()} == {
         ("a_raw.csv", 5, "bad_pos"), ("a_raw.csv", 6, "bad_depth"), ("a_raw.csv", 7, "bad_freq"),
         ("a_raw.csv", 8, "unclosed_quote"), ("c.csv", None, "invalid UTF-8 byte sequence"), ("gone.csv", None, "missing file")}
+    # Both read stored lines instead of splitting the files again.
+    assert not any("Generate" in table._jdf.queryExecution().optimizedPlan().toString() for table in (calls, rejects))
