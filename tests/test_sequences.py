@@ -23,6 +23,8 @@ def test_records_and_rejects(spark):
     assert {(row["name"], row["record_no"], row["reason"]) for row in rejects.collect()} == {
         ("a.fasta", 3, "not a base"), ("c.fasta", 0, "text before the first record"),
         ("d.fasta", None, "invalid UTF-8 byte sequence"), ("gone.fasta", None, "missing file")}
+    # Both read stored records instead of splitting the files again.
+    assert not any("Generate" in table._jdf.queryExecution().optimizedPlan().toString() for table in (records, rejects))
 
 
 def test_smallest_rotation():
