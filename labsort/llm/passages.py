@@ -87,8 +87,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_i
     only the rest is listed as kept, which may be shorter than ``min_words``.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("text is not null")
-    anchored = stored(texts.mapInArrow(_windows(min_words), "anchor long, doc_id long, start long, windows array<long>"),
-                      "windows")
+    # Found twice, as all windows together take far more room than those that are kept.
+    anchored = texts.mapInArrow(_windows(min_words), "anchor long, doc_id long, start long, windows array<long>")
     anchors = stored(_in_several(anchored, "anchor").select("anchor"), "anchors")
     rows = stored(anchored.join(small_side(anchors), "anchor", "left_semi").drop("anchor"), "candidates")
     single = rows.select("doc_id", "start", F.posexplode("windows").alias("step", "window"))
