@@ -132,6 +132,27 @@ def train(trusted: DataFrame, text_col: str = "text") -> DataFrame:
     return every.groupBy("size", "gram").agg(F.sum("weight").alias("weight"))
 
 
+def _packed_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch that go to one block, compressed together: they are shuffled and lie on disk like that."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    for batch in batches:
+        own = batch["block"].to_numpy()
+        order = np.argsort(own, kind="stable")
+        blocks, first = np.unique(own[order], return_index=True)
+        rows, packed = batch.select(["doc_id", "text", "lang"]), []
+        for part in np.split(order, first[1:]) if len(order) else []:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
+                stream.write_batch(rows.take(pa.array(part)))
+            packed.append(sink.getvalue().to_pybytes())
+        yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int64()), pa.array(packed, pa.binary())], ["block", "texts"])
+
+
+def _unpacked_texts(block: pa.Table) -> Iterator[pa.RecordBatch]:
+    for packed in block["texts"]:
+        yield from pa.ipc.open_stream(packed.as_buffer())
+
+
 def _shard(gram, shards: int):
     """Shard of an n-gram (numbers or a column): all its forms of three bytes and more share it."""
     if isinstance(gram, Column):
@@ -151,8 +172,8 @@ def _distinct(block: pa.Table, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """
     table = np.zeros(1 << CELL_BITS, np.uint64)  # 0 is the begin mark's n-gram, which every text has.
     found = [np.zeros(1, np.uint64)]
-    for part in block["text"].chunks:
-        for texts in w.chunks(part):
+    for part in _unpacked_texts(block):
+        for texts in w.chunks(part["text"]):
             grams, _ = _grams(texts)
             cell = _cell(grams)
             free = np.flatnonzero(table[cell] == 0)
@@ -218,7 +239,7 @@ def _score(shards: int) -> Callable:
         table[cell] = sums
         table[np.bincount(cell, minlength=len(table)) > 1] = np.nan
         out = []
-        for part in block.combine_chunks().to_batches():
+        for part in _unpacked_texts(block):
             for texts in w.chunks(part["text"]):
                 own, first = _grams(texts)
                 each = table[_cell(own)]
@@ -252,7 +273,8 @@ def perplexities(docs: DataFrame, weights: DataFrame) -> DataFrame:
     shards = weights.count() // SHARD_GRAMS + 1
     copies = blocks // BLOCKS_AT_ONCE + 1
 
-    texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+    texts = (texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+             .mapInArrow(_packed_texts, "block long, texts binary"))
     wanted = (texts.groupBy("block").applyInArrow(_wanted(shards), "block long, shard long, grams binary")
               .withColumn("copy", F.pmod("block", F.lit(copies))))
     sharded = (weights.where("size > 2").select("size", "gram", "weight", _shard(F.col("gram"), shards).alias("shard"))

@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from labsort.llm import bpe, language_model, licences, packing, passages, quality_rules, secrets, set_join, toxicity, words
 from labsort.llm.storage import new_path
+from labsort.session import checkpoint_root
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -285,3 +286,22 @@ def test_perplexity_sums_the_weights_of_every_gram(spark, table, monkeypatch):
                     for end in range(6, len(data) + 1) for k in range(1, 7))
         n = len(text.encode()) + 1
         assert found[i] == pytest.approx(math.exp(-total / n - known[0, 0] + math.log(256)), rel=1e-4)
+
+
+def test_windows_that_do_not_repeat_are_not_stored(spark):
+    root = checkpoint_root(spark).removeprefix("file:")
+    earlier = set(os.listdir(root))
+    docs = spark.range(200).selectExpr("id AS doc_id", "array_join(transform(sequence(1, 600), n -> sha1(concat(id, '/', n))), ' ') AS text")
+    assert passages.repeated_passages(docs).count() == 0
+    new = [os.path.join(at, name) for table in set(os.listdir(root)) - earlier
+           for at, _, names in os.walk(os.path.join(root, table)) for name in names]
+    assert sum(map(os.path.getsize, new)) < 8 * 200 * 550 / 2
+
+
+def test_texts_of_a_block_are_sent_compressed():
+    texts = ["the same few words " * 300, None, "other words " * 300]
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3], "text": texts, "lang": ["en", None, "de"], "block": [1, 0, 1]})
+    packed = pa.Table.from_batches(language_model._packed_texts(iter([batch])))
+    assert packed["block"].to_pylist() == [0, 1] and packed.nbytes < 5000
+    rows = [row for part in language_model._unpacked_texts(packed) for row in part.to_pylist()]
+    assert [(r["doc_id"], r["text"], r["lang"]) for r in rows] == [(2, None, None), (1, texts[0], "en"), (3, texts[2], "de")]
