@@ -20,6 +20,7 @@ from labsort.plans import outputs
 from labsort.plans.stages import task_id_sql
 from labsort.session import released, shared
 from labsort.sinks import tables, writers
+from labsort.sources.files import Mount
 from labsort.sources.tables import COPY_ERRORS, DEFAULT_LAYOUT, SCHEMAS, SPLIT_ATTEMPTS, Layout
 from labsort.streaming import state
 
@@ -36,7 +37,7 @@ def lost_splits(inventory: DataFrame, attempts: DataFrame, copy_errors: DataFram
 
 
 def recover_failures(spark: SparkSession, inventory: DataFrame, attempts: DataFrame, copy_errors: DataFrame,
-                     result_dir: str, run_id: str, retries_dir: str, mount: str = "",
+                     result_dir: str, run_id: str, retries_dir: str, mount: Mount = "",
                      layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Sort lost samples again; one row per batch with samples tried, samples failed and files written.
 
